@@ -16,4 +16,4 @@ def parse_decimal_text(text: Column | str) -> Column:
     """A decimal number with surrounding white space allowed, as double; else null."""
     c = F.col(text) if isinstance(text, str) else text
     t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), F.try_cast(t, "double"))
+    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))
