@@ -52,14 +52,18 @@ def flattened_items(docs: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(docs: DataFrame) -> DataFrame:
-    """Fact rows of the given documents, without removing repeated ids."""
+def fact_rows(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Fact rows of the given documents, without removing repeated ids.
+
+    ``carry`` names extra input columns passed through after the fact columns.
+    """
+    carry = list(carry or [])
     d = docs.where(F.array_size("items") > 0).select(
         "id", "customer", "store_id", "date", "items",
-        basket_total("items").alias("total_price"),
+        basket_total("items").alias("total_price"), *carry,
     )
     return d.select(
-        "id", F.col("customer.id").alias("customer_id"), "store_id", "date", "total_price",
+        "id", F.col("customer.id").alias("customer_id"), "store_id", "date", "total_price", *carry,
         F.posexplode("items").alias("pos", "item"),
     ).select(
         F.concat(F.col("id"), F.lit("-"), (F.col("pos") + 1).cast("string")).alias("transaction_item_id"),
@@ -69,7 +73,7 @@ def fact_rows(docs: DataFrame) -> DataFrame:
         F.col("date").alias("transaction_date"),
         F.col("item.product_id").alias("product_id"),
         item_price(F.col("item.price")).alias("item_price"),
-        "total_price",
+        "total_price", *carry,
     )
 
 
@@ -118,10 +122,14 @@ def phone_extensions(docs: DataFrame) -> DataFrame:
                     contacts.phone_extension(F.col("customer.phone")).alias("extension"))
 
 
-def dimension_rows(docs: DataFrame) -> DataFrame:
-    """The eight dimension columns of every document row (not yet distinct)."""
+def dimension_rows(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The eight dimension columns of every document row (not yet distinct).
+
+    ``carry`` names extra input columns passed through in front.
+    """
     c = F.col("customer")
     return docs.select(
+        *(carry or []),
         c["id"].alias("customer_id"),
         contacts.name_part(c["name"], 1).alias("first_name"),
         contacts.name_part(c["name"], 2).alias("last_name"),

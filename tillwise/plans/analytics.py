@@ -85,3 +85,35 @@ def returning_share_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_purchase_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.customer_purchase_intervals(_measures(spark, base_dir))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tillwise.operators import approx
+
+    return approx.approx_daily_distinct_customers(_measures(spark, base_dir))
+
+
+def approx_basket_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tillwise.operators import approx
+
+    return approx.approx_basket_total_quantiles(_measures(spark, base_dir))
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tillwise.operators import approx
+
+    return approx.top_units(marts.distinct_documents(_docs(spark, base_dir), ["items"]))
+
+
+def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from tillwise.operators import identity
+    from tillwise.session import checkpoint_root
+
+    checkpoint_root(spark)
+    c = F.col("customer")
+    from_docs = _docs(spark, base_dir).select(
+        c["id"].alias("customer_id"), c["card_number"].alias("card_number"), c["email"].alias("email"))
+    from_dim = read_table(spark, base_dir, "loaded_customers_dim").select("customer_id", "card_number", "email")
+    return identity.identity_clusters(from_docs.unionByName(from_dim).distinct())

@@ -25,6 +25,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def table_exists_path(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def _touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     fs.create(hpath, False).close()

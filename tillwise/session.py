@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,24 +41,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables, staging areas or streaming checkpoints
     put them under this folder so that every executor can read them back after
-    a failure.  The folder must be set by whoever runs the job.
+    a failure.  On a cluster the folder must be set by whoever runs the job; a
+    local-mode session without one gets a scratch folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` use the configured shared folder."""
-    root = checkpoint_root(spark)
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and jdir.isDefined():
+        root = jdir.get()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="tillwise-checkpoints-")
     if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
