@@ -350,34 +350,48 @@ def resume_batch_loads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- archive ------------------------------------------------------------------------------
 
+def archived_batches(spark: SparkSession, archive: str) -> DataFrame:
+    """``batch_file`` of every batch whose append committed."""
+    names = _committed_appends(spark, archive)
+    if not names:
+        return spark.createDataFrame([], "batch_file string")
+    return spark.read.parquet(*[f"{archive}/manifest/{n}" for n in names])
+
+
+def _committed_appends(spark: SparkSession, archive: str) -> list[str]:
+    fs, hpath = sinks._fs(spark, f"{archive}/manifest")
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                  if fs.exists(s.getPath().suffix("/_SUCCESS")))
+
+
 def archive_batches(docs: DataFrame, archive: str) -> None:
-    """Append each batch file's documents to the JSON-lines archive as new files.
+    """Append the documents of batches not yet archived as new JSON-lines files.
 
-    Batches already in the archive are skipped, so earlier files are never
-    rewritten; all new batches are written by one job, one folder per batch
-    (named by its first load time and a hash of its file name).
+    One append writes a new data folder, then a manifest naming its batch
+    files; the manifest's commit marker commits the append.  Batches already
+    in a committed manifest are skipped, and earlier folders are never
+    touched, so replaying an append or rerunning after a stop adds nothing
+    twice.  Rows keep the batches' order of first load.
     """
     spark = docs.sparkSession
-    first = docs.groupBy("batch_file").agg(F.min("loaded_at").alias("_first"))
-    key = F.concat(F.date_format("_first", "yyyyMMddHHmmss"), F.lit("-"), F.substring(F.md5("batch_file"), 1, 16))
-    batches = first.select("batch_file", key.alias("batch"))
-    fs, hpath = sinks._fs(spark, archive)
-    present = []
-    if fs.exists(hpath):
-        present = [s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(hpath)
-                   if s.getPath().getName().startswith("batch=")]
-    if present:
-        done = spark.createDataFrame([(p,) for p in present], "batch string")
-        batches = batches.join(done, "batch", "left_anti")
-    rows = docs.join(batches, "batch_file").select(*DOCUMENT_COLUMNS, "batch")
-    # Group each batch's rows into few files; adaptive execution splits a batch
-    # that is too large for one task instead of writing it from one task.
-    rows = rows.hint("rebalance", "batch")
-    (rows.write.mode("append").partitionBy("batch").option("ignoreNullFields", False)
-     .option("encoding", "UTF-8").json(archive))
+    name = f"append-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    fresh = docs.join(archived_batches(spark, archive), "batch_file", "left_anti")
+    batches = fresh.select("batch_file").distinct()
+    rows = fresh.join(batch_order(docs), "batch_file").repartitionByRange("batch_rank", "id")
+    sinks.write_json_lines(rows.select(*DOCUMENT_COLUMNS), f"{archive}/data/{name}", mode="errorifexists")
+    batches.write.parquet(f"{archive}/manifest/{name}")
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    names = _committed_appends(spark, archive)
+    if not names:
+        return spark.createDataFrame([], DOCUMENT)
+    return spark.read.schema(DOCUMENT).json([f"{archive}/data/{n}" for n in names]).select(*DOCUMENT_COLUMNS)
 
 
 def archive_batches_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
     archive = new_work_dir(spark, "archive")
     archive_batches(_docs(spark, base_dir), archive)
-    return spark.read.schema(DOCUMENT).json(archive).select(*DOCUMENT_COLUMNS)
+    return read_archive(spark, archive)
