@@ -15,6 +15,7 @@ from tillwise.functions.dates import month_key, parse_date_key
 from tillwise.functions.money import basket_total, decimal_sum
 from tillwise.operators.joins import lookup_join
 from tillwise.schemas import TOTAL_PRICE
+from tillwise.session import reuse
 
 PAIR_MIN_BASKETS = 5
 TOP_PRODUCTS = 20
@@ -77,7 +78,7 @@ def _dated_customers(measures: DataFrame) -> DataFrame:
 def monthly_repeat_rate(measures: DataFrame) -> DataFrame:
     """A document is a repeat unless it is its customer's first in (date, id) order,
     so repeats per month are documents minus first documents; no join of documents."""
-    rows = _dated_customers(measures)
+    rows = reuse(_dated_customers(measures).select("customer_id", "day"))
     per_month = rows.groupBy(month_key("day").alias("month")).agg(F.count(F.lit(1)).alias("transactions"))
     firsts = rows.groupBy("customer_id").agg(F.min("day").alias("first_day"))
     new_per_month = firsts.groupBy(month_key("first_day").alias("month")).agg(F.count(F.lit(1)).alias("_new"))
@@ -113,7 +114,7 @@ def monthly_cohort_retention(measures: DataFrame) -> DataFrame:
     """Cohorts by first month; activity from distinct (customer, month) pairs, so a
     customer contributes at most one row per month to the join."""
     rows = _dated_customers(measures).select("customer_id", F.trunc("day", "month").alias("m"))
-    active_months = rows.distinct()
+    active_months = reuse(rows.distinct())
     cohorts = active_months.groupBy("customer_id").agg(F.min("m").alias("cm"))
     sizes = cohorts.groupBy("cm").agg(F.count(F.lit(1)).alias("cohort_size"))
     joined = active_months.join(cohorts, "customer_id")
@@ -132,7 +133,7 @@ def rolling_store_revenue(fact: DataFrame, days: int = 7) -> DataFrame:
     """
     dated = fact.withColumn("day", parse_date_key("transaction_date")).where(
         F.col("day").isNotNull() & F.col("store_id").isNotNull())
-    daily = dated.groupBy("store_id", "day").agg(decimal_sum("item_price").alias("_rev"))
+    daily = reuse(dated.groupBy("store_id", "day").agg(decimal_sum("item_price").alias("_rev")))
     spans = daily.groupBy("store_id").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     cal = spans.select("store_id", F.explode(F.sequence("_lo", "_hi")).alias("day"))
     full = cal.join(daily, ["store_id", "day"], "left").withColumn(
@@ -153,7 +154,7 @@ def product_pair_counts(distinct_docs: DataFrame, min_baskets: int = PAIR_MIN_BA
     """
     baskets = distinct_docs.select(
         "id", F.array_distinct(F.filter(F.col("items.product_id"), lambda p: p.isNotNull())).alias("products"))
-    memberships = baskets.select("id", F.explode("products").alias("product_id"))
+    memberships = reuse(baskets.select("id", F.explode("products").alias("product_id")))
     frequent = (memberships.groupBy("product_id").agg(F.count(F.lit(1)).alias("_b"))
                 .where(F.col("_b") >= min_baskets).select("product_id"))
     kept = memberships.join(frequent, "product_id", "left_semi")

@@ -17,26 +17,43 @@ from tillwise.functions.money import basket_total, item_price
 from tillwise.schemas import DIM_COLUMNS, FACT_COLUMNS
 
 
-def distinct_documents(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def customer_fields(*fields: str):
+    """A slimmed ``customer`` column holding only ``fields``, for ``distinct_documents``.
+
+    Carrying only the nested fields a job reads lets nested-schema pruning
+    reach the Parquet scan and keeps the shuffle narrow.
+    """
+    return ("customer", F.struct(*[F.col(f"customer.{f}").alias(f) for f in fields]))
+
+
+def distinct_documents(docs: DataFrame, columns: list | None = None) -> DataFrame:
     """One row per document id: its first delivery (smallest ``loaded_at``, then
     ``batch_file``).  Repeated deliveries normally carry the same content; taking
     the first one keeps the result deterministic when they do not.
 
-    Only ``columns`` (plus ``id``) are carried through the shuffle, and the pick
-    is a ``min_by`` aggregate, so copies collapse map-side before the exchange.
+    ``columns`` lists what to carry besides ``id``: column names, or
+    ``(name, Column)`` pairs such as ``customer_fields("id")``.  The pick is a
+    ``min_by`` aggregate, so copies within a task collapse before the exchange.
     """
-    cols = [c for c in (columns or [c for c in docs.columns if c != "id"]) if c != "id"]
+    specs = columns if columns is not None else [c for c in docs.columns if c not in ("id",)]
+    named = [(c, F.col(c)) if isinstance(c, str) else c for c in specs if c != "id"]
+    names = [n for n, _ in named]
     if "loaded_at" not in docs.columns or "batch_file" not in docs.columns:
-        return docs.select("id", *cols).dropDuplicates(["id"])
-    payload = F.struct(*[F.col(c) for c in cols])
+        return docs.select("id", *[col.alias(n) for n, col in named]).dropDuplicates(["id"])
+    payload = F.struct(*[col.alias(n) for n, col in named])
     order = F.struct(F.col("loaded_at"), F.col("batch_file"))
     picked = docs.groupBy("id").agg(F.min_by(payload, order).alias("_doc"))
-    return picked.select("id", *[F.col("_doc")[c].alias(c) for c in cols])
+    return picked.select("id", *[F.col("_doc")[n].alias(n) for n in names])
+
+
+def fact_inputs() -> list:
+    """Document columns the fact table reads."""
+    return [customer_fields("id"), "store_id", "date", "items"]
 
 
 def flattened_items(docs: DataFrame) -> DataFrame:
     """One typed row per basket element, with its 0-based position."""
-    d = distinct_documents(docs, ["customer", "store_id", "date", "items"])
+    d = distinct_documents(docs, fact_inputs())
     d = d.where(F.array_size("items") > 0)
     return d.select(
         F.col("id").alias("transaction_id"),
@@ -79,7 +96,7 @@ def fact_rows(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
 
 def transactions_fact(docs: DataFrame) -> DataFrame:
     """Line-item fact: one row per basket element with its key and basket total."""
-    return fact_rows(distinct_documents(docs, ["customer", "store_id", "date", "items"]))
+    return fact_rows(distinct_documents(docs, fact_inputs()))
 
 
 def fact_from_flat_items(items: DataFrame) -> DataFrame:
@@ -100,7 +117,7 @@ def fact_from_flat_items(items: DataFrame) -> DataFrame:
 
 
 def _phone_model(docs: DataFrame, expr) -> DataFrame:
-    d = distinct_documents(docs, ["customer"])
+    d = distinct_documents(docs, [customer_fields("phone")])
     return d.select(F.col("id").alias("transaction_id"), expr(F.col("customer.phone")).alias("phone"))
 
 
@@ -117,7 +134,7 @@ def format_phone(docs: DataFrame) -> DataFrame:
 
 
 def phone_extensions(docs: DataFrame) -> DataFrame:
-    d = distinct_documents(docs, ["customer"])
+    d = distinct_documents(docs, [customer_fields("phone")])
     return d.select(F.col("id").alias("transaction_id"),
                     contacts.phone_extension(F.col("customer.phone")).alias("extension"))
 

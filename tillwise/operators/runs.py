@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_date_key, run_date
 from tillwise.operators.sequences import previous_row
+from tillwise.session import reuse
 
 
 def load_lag_by_run(docs: DataFrame) -> DataFrame:
@@ -16,8 +17,8 @@ def load_lag_by_run(docs: DataFrame) -> DataFrame:
     first run, so no document row is joined directly.
     """
     rows = docs.select("id", run_date("batch_file").alias("run_date"), parse_date_key("date").alias("day"))
-    per = rows.groupBy("run_date", "id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.max(F.datediff("run_date", "day")).alias("_lag"))
+    per = reuse(rows.groupBy("run_date", "id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(F.datediff("run_date", "day")).alias("_lag")))
     first = per.groupBy("id").agg(F.min("run_date").alias("_first_run"))
     joined = per.join(first, "id")
     return joined.groupBy("run_date").agg(
@@ -39,7 +40,7 @@ def returning_share_by_run(docs: DataFrame) -> DataFrame:
     owned = docs.groupBy("id").agg(
         F.min(run_date("batch_file")).alias("run_date"),
         F.min_by(F.col("customer.id"), order).alias("customer_id"))
-    per = owned.groupBy("customer_id", "run_date").agg(F.count(F.lit(1)).alias("_docs"))
+    per = reuse(owned.groupBy("customer_id", "run_date").agg(F.count(F.lit(1)).alias("_docs")))
     first = (per.where(F.col("customer_id").isNotNull())
              .groupBy("customer_id").agg(F.min("run_date").alias("_first_run")))
     joined = per.join(first, "customer_id", "left")

@@ -8,7 +8,9 @@ from tillwise.operators import analytics, marts, runs
 from tillwise.sources import catalog
 from tillwise.tables import read_table
 
-_MEASURE_COLUMNS = ["customer", "date", "store_id", "items"]
+
+def _measure_columns() -> list:
+    return [marts.customer_fields("id"), "date", "store_id", "items"]
 
 
 def _docs(spark, base_dir) -> DataFrame:
@@ -16,7 +18,7 @@ def _docs(spark, base_dir) -> DataFrame:
 
 
 def _measures(spark, base_dir) -> DataFrame:
-    return analytics.document_measures(marts.distinct_documents(_docs(spark, base_dir), _MEASURE_COLUMNS))
+    return analytics.document_measures(marts.distinct_documents(_docs(spark, base_dir), _measure_columns()))
 
 
 def _fact(spark, base_dir) -> DataFrame:

@@ -54,16 +54,16 @@ def card_number_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def address_region_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.address_region_audit(marts.distinct_documents(_docs(spark, base_dir), ["customer"]))
+    return audits.address_region_audit(marts.distinct_documents(_docs(spark, base_dir), [marts.customer_fields("address")]))
 
 
 def short_phone_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.short_phone_numbers(marts.distinct_documents(_docs(spark, base_dir), ["customer"]))
+    return audits.short_phone_numbers(marts.distinct_documents(_docs(spark, base_dir), [marts.customer_fields("phone")]))
 
 
 def orphan_fact_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _docs(spark, base_dir)
-    return audits.orphan_customers(docs, marts.distinct_documents(docs, ["customer"]),
+    return audits.orphan_customers(docs, marts.distinct_documents(docs, [marts.customer_fields("id")]),
                                    read_table(spark, base_dir, "loaded_customers_dim"))
 
 

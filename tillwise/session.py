@@ -61,3 +61,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{checkpoint_root(spark)}/tillwise/{purpose}/{uuid.uuid4().hex}"
+
+
+def reuse(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For an intermediate that several branches of a plan read: without it each
+    branch recomputes its whole lineage (scans and shuffles included), since
+    branches that prune columns differently cannot share an exchange.  The
+    checkpoint also cuts the lineage, so a lost executor does not restart the
+    job from its sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
