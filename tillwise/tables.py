@@ -11,8 +11,22 @@ INPUT_TABLES = (
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<base_dir>/<name>.parquet``.
+
+    A table stored in fewer splits (row groups) than the cluster has cores
+    would run everything before its first shuffle in that few tasks; such a
+    table is spread over all cores right after the scan.  Tables large enough
+    to fill the cluster are read as they are, with no extra shuffle.
+    """
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
