@@ -10,7 +10,7 @@ from tillwise.operators import documents, pricing
 from tillwise.plans import sinks
 from tillwise.plans.pricing import _catalog_prices, _cross
 from tillwise.schemas import DOCUMENT, DOCUMENT_COLUMNS
-from tillwise.session import checkpoint_root
+from tillwise.session import checkpoint_root, new_work_dir
 from tillwise.tables import read_table, table_exists
 
 
@@ -61,11 +61,28 @@ def nest_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.nest_baskets(read_table(spark, base_dir, "order_lines"))
 
 
-def build_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_documents(spark: SparkSession, base_dir: str, work_dir: str) -> DataFrame:
+    """Build, store and publish the day's documents; list the unpriced lines.
+
+    The documents are written once to ``work_dir/documents`` before anything
+    else reads them, so the allocated ids are fixed even if the dimension
+    grows afterwards; the JSON-lines batch is published from that table, and
+    lines left without a CAD price are written to ``work_dir/unpriced_lines``.
+    """
     lines = read_table(spark, base_dir, "order_lines").distinct().select("seq", "date", "pos", "product_id")
     priced = pricing.price_lines(lines, _catalog_prices(spark, base_dir), _cross(spark, base_dir))
     high = documents.high_water_mark(loaded_dimension(spark, base_dir))
-    return documents.build_documents(priced, read_table(spark, base_dir, "shopper_records"), high)
+    built = documents.build_documents(priced, read_table(spark, base_dir, "shopper_records"), high)
+    built.write.parquet(f"{work_dir}/documents")
+    stored = spark.read.parquet(f"{work_dir}/documents")
+    sinks.publish_json_lines(stored.select(*DOCUMENT_COLUMNS), publish_location(spark))
+    priced.where(F.col("price_cad").isNull()).select(
+        "seq", "pos", "date", "product_id", "price_inr", "inr_to_cad").write.parquet(f"{work_dir}/unpriced_lines")
+    return stored
+
+
+def build_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return build_documents(spark, base_dir, new_work_dir(spark, "build"))
 
 
 def publish_location(spark: SparkSession) -> str:
@@ -74,7 +91,5 @@ def publish_location(spark: SparkSession) -> str:
 
 
 def publish_batch_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
-    docs = build_transactions(spark, base_dir).select(*DOCUMENT_COLUMNS)
-    location = publish_location(spark)
-    sinks.publish_json_lines(docs, location)
-    return sinks.read_current(spark, location, fmt="json", schema=DOCUMENT)
+    build_transactions(spark, base_dir)
+    return sinks.read_current(spark, publish_location(spark), fmt="json", schema=DOCUMENT)

@@ -10,6 +10,7 @@ from tillwise.functions.money import decimal_sum
 from tillwise.operators import marts, pricing
 from tillwise.operators.joins import lookup_join
 from tillwise.sources import catalog, rates
+from tillwise.session import new_work_dir
 from tillwise.tables import read_table
 
 # First and last day of the period in which transactions are dated.
@@ -32,10 +33,22 @@ def distinct_order_lines(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "order_lines").distinct()
 
 
-def priced_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+PRICED_COLUMNS = ["seq", "pos", "date", "product_id", "price_inr", "inr_to_cad", "price_cad"]
+
+
+def price_order_lines(spark: SparkSession, base_dir: str, work_dir: str) -> DataFrame:
+    """Priced lines, stored once; the dates and products that left lines
+    unpriced are written beside them as ``unpriced_report``."""
     lines = distinct_order_lines(spark, base_dir).select("seq", "pos", "date", "product_id")
     priced = pricing.price_lines(lines, _catalog_prices(spark, base_dir), _cross(spark, base_dir))
-    return priced.select("seq", "pos", "date", "product_id", "price_inr", "inr_to_cad", "price_cad")
+    priced.select(*PRICED_COLUMNS).write.parquet(f"{work_dir}/priced_lines")
+    stored = spark.read.parquet(f"{work_dir}/priced_lines")
+    pricing.unpriced_report(stored).write.parquet(f"{work_dir}/unpriced_report")
+    return stored
+
+
+def priced_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_order_lines(spark, base_dir, new_work_dir(spark, "pricing"))
 
 
 def missing_rate_dates(spark: SparkSession, base_dir: str) -> DataFrame:
