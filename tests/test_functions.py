@@ -69,6 +69,13 @@ def test_address_rule(spark):
     assert rows[0]["line"] == "1 rue A, Laval, QC"
 
 
+def test_strict_iso_date(spark):
+    df = spark.createDataFrame([("20240302",)], "d string")
+    assert df.select(dates.iso_date("d")).first()[0] == "2024-03-02"
+    with pytest.raises(Exception):
+        spark.createDataFrame([("20240230",)], "d string").select(dates.iso_date("d")).collect()
+
+
 def test_date_keys(spark):
     cases = ["20240302", "20250230", "2025-03-04", "2024022", "２０２４０３０２", None, "20240229", "20230229"]
     df = spark.createDataFrame([(c,) for c in cases], "d string")

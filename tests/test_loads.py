@@ -134,3 +134,16 @@ def test_dev_views_hold_only_the_latest_batch(spark, small_dir):
     assert _same(spark.table("dev_transactions_fact"), marts.transactions_fact(latest))
     assert _same(views["customers_dim"], marts.customers_dim(latest))
     assert latest.select(F.countDistinct(F.regexp_extract("batch_file", "run_date=([0-9-]+)", 1))).first()[0] == 1
+
+
+def test_one_day_end_to_end(spark, small_dir):
+    warehouse = loads.Warehouse(new_work_dir(spark, "warehouse-day"))
+    loads.start_warehouse(spark, warehouse, spark.read.parquet(f"{small_dir}/loaded_customers_dim.parquet"))
+    fact = loads.run_elt_day(spark, small_dir, warehouse)
+    from tillwise.plans import documents as doc_jobs
+
+    built = doc_jobs.build_transactions(spark, small_dir)
+    expected = marts.fact_rows(built.withColumn("loaded_at", F.current_timestamp()))
+    assert _same(fact.select(*FACT_COLUMNS), expected.select(*FACT_COLUMNS))
+    marks = sinks.read_current(spark, warehouse.marks).agg(F.max("max_customer_id")).first()[0]
+    assert marks == built.agg(F.max("customer.id")).first()[0]

@@ -164,3 +164,17 @@ def test_rate_documents(spark, tmp_path):
     docs = docs.withColumn("file_name", F.regexp_extract("file_name", r"([0-9-]+\.json)$", 1))
     got = {str(r.rate_date): (r.inr_to_cad, r.usable) for r in rates.cross_rates(rates.rate_snapshots(docs)).collect()}
     assert got == {"2024-03-02": (1.5 / 90.0, True), "2024-03-03": (None, False), "2024-03-04": (None, False)}
+
+
+def test_raw_files_by_layout(spark, tmp_path):
+    # Invented batch files for the test, one with a deliberately invalid byte.
+    (tmp_path / "a.json").write_bytes(b'{"id": "a"}\n\n{"ID": "b", "customer": {"name": "\xff"}}\n')
+    (tmp_path / "b.json").write_bytes(b'[\n  {"id": "c"},\n  {"id": "d"}\n]\n')
+    lines = raw_json.read_raw_files(spark, str(tmp_path / "a.json"))
+    assert sorted((r.line_no, bytes(r.payload)) for r in lines.collect())[1] == (2, b"")
+    docs = raw_json.staged_documents(raw_json.parse_lines(lines)).orderBy("line_no").collect()
+    assert [d.id for d in docs] == ["a", "b"] and docs[1].customer.name == "�"
+    whole = raw_json.read_raw_files(spark, str(tmp_path / "b.json"), layout=raw_json.DOCUMENT)
+    assert sorted(d.id for d in raw_json.staged_documents(raw_json.parse_lines(whole)).collect()) == ["c", "d"]
+    by_line = raw_json.parse_lines(raw_json.read_raw_files(spark, str(tmp_path / "b.json")))
+    assert raw_json.file_report(by_line).first().bad_lines > 0

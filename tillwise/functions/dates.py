@@ -20,6 +20,21 @@ def is_valid_date_key(text: Column | str) -> Column:
     return parse_date_key(text).isNotNull()
 
 
+def iso_date(text: Column | str) -> Column:
+    """``yyyyMMdd`` text as ``yyyy-MM-dd``; an impossible day raises (ANSI mode)."""
+    return F.date_format(F.to_date(_col(text), "yyyyMMdd"), "yyyy-MM-dd")
+
+
+def date_key_after(start: Column | str, days: Column | str) -> Column:
+    """The date ``days`` after ``start``, written as ``yyyyMMdd``."""
+    return date_key(F.date_add(_col(start), _col(days)))
+
+
+def day_span(start: Column | str, end: Column | str) -> Column:
+    """Days from ``start`` to ``end``."""
+    return F.datediff(_col(end), _col(start))
+
+
 def run_date(batch_file: Column | str) -> Column:
     """The ``YYYY-MM-DD`` after ``run_date=`` in a batch file path, as a date."""
     raw = F.regexp_extract(_col(batch_file), r"run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)

@@ -61,17 +61,20 @@ def nest_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.nest_baskets(read_table(spark, base_dir, "order_lines"))
 
 
-def build_documents(spark: SparkSession, base_dir: str, work_dir: str) -> DataFrame:
+def build_documents(spark: SparkSession, base_dir: str, work_dir: str,
+                    dimension: DataFrame | None = None) -> DataFrame:
     """Build, store and publish the day's documents; list the unpriced lines.
 
     The documents are written once to ``work_dir/documents`` before anything
     else reads them, so the allocated ids are fixed even if the dimension
     grows afterwards; the JSON-lines batch is published from that table, and
     lines left without a CAD price are written to ``work_dir/unpriced_lines``.
+    ``dimension`` overrides the loaded dimension that gives the high-water mark.
     """
     lines = read_table(spark, base_dir, "order_lines").distinct().select("seq", "date", "pos", "product_id")
     priced = pricing.price_lines(lines, _catalog_prices(spark, base_dir), _cross(spark, base_dir))
-    high = documents.high_water_mark(loaded_dimension(spark, base_dir))
+    dim = dimension if dimension is not None else loaded_dimension(spark, base_dir)
+    high = documents.high_water_mark(dim)
     built = documents.build_documents(priced, read_table(spark, base_dir, "shopper_records"), high)
     built.write.parquet(f"{work_dir}/documents")
     stored = spark.read.parquet(f"{work_dir}/documents")

@@ -226,6 +226,23 @@ def run_batches(spark: SparkSession, warehouse: Warehouse, lines: DataFrame) ->
     return sinks.read_current(spark, warehouse.fact)
 
 
+def run_elt_day(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> DataFrame:
+    """One daily run end to end: build and publish the day's documents, load the
+    published batch file through staging, and append both marts.
+
+    Returns the fact rows in the warehouse.  The warehouse must exist
+    (``start_warehouse``); its dimension supplies the high-water mark.  Each
+    part file of the published batch loads as one all-or-nothing unit.
+    """
+    from tillwise.plans.documents import build_documents, publish_location
+
+    build_documents(spark, base_dir, new_work_dir(spark, "build"),
+                    dimension=sinks.read_current(spark, warehouse.dimension))
+    published = sinks.current_generation(spark, publish_location(spark))
+    lines = raw_json.read_raw_files(spark, f"{published}/data/*.json")
+    return run_batches(spark, warehouse, lines)
+
+
 def daily_elt_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     warehouse = Warehouse(new_work_dir(spark, "warehouse"))
     start_warehouse(spark, warehouse, read_table(spark, base_dir, "loaded_customers_dim"))
