@@ -41,15 +41,16 @@ def distinct_shoppers(shoppers: DataFrame) -> DataFrame:
 def nest_baskets(lines: DataFrame) -> DataFrame:
     """One ordered basket per ``seq``: ``{pos, product_id}`` elements, repeats kept.
 
-    Exactly repeated lines count once.  The basket is the document's own item
-    list, bounded by the basket size, not by the data.
+    Exactly repeated lines count once: ``collect_set`` drops them inside the
+    one shuffle by ``seq``, so no separate ``distinct`` pass over the lines is
+    needed.  The basket is the document's own item list, bounded by the basket
+    size, not by the data.
     """
-    distinct_lines = lines.select("seq", "date", "pos", "product_id").distinct()
-    grouped = distinct_lines.groupBy("seq").agg(
-        F.min("date").alias("date"),
-        F.array_sort(F.collect_list(F.struct(F.col("pos").cast("int").alias("pos"), F.col("product_id")))).alias("items"),
-    )
-    return grouped.select("seq", "date", F.size("items").cast("int").alias("n_items"), "items")
+    line = F.struct(F.col("pos").cast("int").alias("pos"), F.col("product_id"), F.col("date"), F.col("customer_key"))
+    grouped = lines.groupBy("seq").agg(F.array_sort(F.collect_set(line)).alias("_l"))
+    items = F.transform("_l", lambda e: F.struct(e["pos"].alias("pos"), e["product_id"].alias("product_id")))
+    return grouped.select("seq", F.array_min(F.transform("_l", lambda e: e["date"])).alias("date"),
+                          F.size("_l").cast("int").alias("n_items"), items.alias("items"))
 
 
 def customers_by_key(shoppers: DataFrame) -> DataFrame:
@@ -152,17 +153,17 @@ def document_struct(customer_id="customer_id", name="name", address="address", p
 def build_documents(priced_lines: DataFrame, shoppers: DataFrame, high_water: int) -> DataFrame:
     """Nested documents for every shopper ``seq``.
 
-    ``priced_lines`` holds distinct lines with ``seq, date, pos, product_id,
-    price_cad``; lines whose ``seq`` has no shopper row are dropped.
+    ``priced_lines`` holds the arriving lines (``seq, date, customer_key, pos,
+    product_id``) with their ``price_cad``; exact repeats count once, and lines
+    whose ``seq`` has no shopper row are dropped.
     """
     people = distinct_shoppers(shoppers)
     customers = allocate_customer_ids(people, high_water)
     per_seq = ids_per_seq(people, customers)
-    baskets = priced_lines.groupBy("seq").agg(
-        F.min("date").alias("date"),
-        F.array_sort(F.collect_list(F.struct(
-            F.col("pos").cast("int").alias("pos"), F.col("product_id"), F.col("price_cad").alias("price")))).alias("_b"),
-    )
+    line = F.struct(F.col("pos").cast("int").alias("pos"), F.col("product_id"), F.col("price_cad").alias("price"),
+                    F.col("date"), F.col("customer_key"))
+    baskets = priced_lines.groupBy("seq").agg(F.array_sort(F.collect_set(line)).alias("_l")).select(
+        "seq", F.array_min(F.transform("_l", lambda e: e["date"])).alias("date"), F.col("_l").alias("_b"))
     docs = per_seq.join(baskets, "seq", "left")
     items = F.coalesce(F.transform("_b", lambda e: F.struct(e["product_id"].alias("product_id"),
                                                             e["price"].alias("price"))),

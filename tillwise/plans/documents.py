@@ -71,7 +71,7 @@ def build_documents(spark: SparkSession, base_dir: str, work_dir: str,
     lines left without a CAD price are written to ``work_dir/unpriced_lines``.
     ``dimension`` overrides the loaded dimension that gives the high-water mark.
     """
-    lines = read_table(spark, base_dir, "order_lines").distinct().select("seq", "date", "pos", "product_id")
+    lines = read_table(spark, base_dir, "order_lines")
     priced = pricing.price_lines(lines, _catalog_prices(spark, base_dir), _cross(spark, base_dir))
     dim = dimension if dimension is not None else loaded_dimension(spark, base_dir)
     high = documents.high_water_mark(dim)
