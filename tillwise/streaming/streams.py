@@ -23,6 +23,8 @@ from tillwise.sources import raw_json, rates
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Upload only the changes of each micro-batch instead of a full state snapshot.
+ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 LINE_SCHEMA = "file_name string, line_no bigint, payload binary"
 PURCHASE_SCHEMA = T.StructType(DOCUMENT.fields + [T.StructField("batch_file", T.StringType()),
@@ -35,6 +37,8 @@ def _use_rocksdb(spark: SparkSession) -> None:
     """Keep large streaming state on disk unless a provider is already chosen."""
     if not spark.conf.get(STATE_PROVIDER, None) or "HDFSBacked" in spark.conf.get(STATE_PROVIDER):
         spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+    if spark.conf.get(STATE_PROVIDER) == ROCKSDB_PROVIDER and spark.conf.get(ROCKSDB_CHANGELOG, None) in (None, "false"):
+        spark.conf.set(ROCKSDB_CHANGELOG, "true")
 
 
 def file_stream(spark: SparkSession, landing: str, schema, max_files: int | None = None) -> DataFrame:
