@@ -7,6 +7,7 @@ from tillwise.plans import documents as jobs
 
 
 def test_gap_free_ids_in_first_seq_order(spark):
+    # Invented shopper rows for the test.
     rows = [(1, "a"), (2, "b"), (3, "a"), (4, "c"), (5, None), (6, "b"), (7, None)]
     shoppers = spark.createDataFrame([(s, k, "N", "A", "P", "C") for s, k in rows],
                                      "seq bigint, customer_key string, name string, address string, phone string, card_number string")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import contacts, dates, money, text
 
+# Invented phone numbers for the test (the 555 exchange is reserved for fiction).
 PHONE_CASES = [
     ("514-555-0199", "514-555-0199", None),
     ("1 (418) 555-0123", "418-555-0123", None),
@@ -44,6 +45,7 @@ def test_phone_variants(spark):
 
 
 def test_names_split_on_single_spaces(spark):
+    # Invented names for the test.
     names = ["Marie Tremblay", "Jean Luc Côté", "Zoé", " Lead", "Two  Spaces", "No Break", None]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     rows = df.select(contacts.name_part("name", 1).alias("a"), contacts.name_part("name", 2).alias("b")).collect()
