@@ -412,3 +412,10 @@ def archive_batches_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
     archive = new_work_dir(spark, "archive")
     archive_batches(_docs(spark, base_dir), archive)
     return read_archive(spark, archive)
+
+
+def elt_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fresh warehouse started from the loaded dimension, then one daily run."""
+    warehouse = Warehouse(new_work_dir(spark, "warehouse"))
+    start_warehouse(spark, warehouse, read_table(spark, base_dir, "loaded_customers_dim"))
+    return run_elt_day(spark, base_dir, warehouse)

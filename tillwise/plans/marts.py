@@ -39,3 +39,8 @@ def phone_with_extension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def format_phone(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.format_phone(_docs(spark, base_dir))
+
+
+def fact_from_flat_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table built from flattened rows with windows (for flat inputs)."""
+    return marts.fact_from_flat_items(marts.flattened_items(_docs(spark, base_dir)))
