@@ -186,31 +186,75 @@ def start_dimension_stream(spark: SparkSession, landing: str, output: str, check
                   checkpoint, available_now)
 
 
+PRICED_COLUMNS = ["seq", "pos", "date", "product_id", "price_inr", "inr_to_cad", "price_cad"]
+PRICED_SCHEMA = ("seq bigint, pos int, date string, product_id string, price_inr double, inr_to_cad double, "
+                 "price_cad double, version bigint")
+RATE_DAY_SCHEMA = "rate_date date, inr_to_cad double"
+
+
 def start_priced_lines(spark: SparkSession, line_landing: str, rate_landing: str, prices: DataFrame,
                        output: str, checkpoint: str, max_files: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Price arriving order lines as rate documents arrive, some days late.
-
-    Lines and usable daily cross rates are joined as two streams without a
-    watermark, so a line waits in state until its day's rate arrives and is
-    then priced; a rate that never arrives leaves its lines unpriced in state.
-    Catalog prices are a static lookup.
+    """Price arriving order lines while rate documents arrive too, some days late or never.
+
+    Every line is written as soon as it arrives: priced when its day's usable
+    rate is known, otherwise with a null price.  When a rate arrives later, the
+    lines still waiting for that day are written again, priced.  Rows are
+    versions keyed by ``(seq, pos)``; ``read_priced_lines`` keeps the latest,
+    which equals pricing all lines against all rates received so far.  Lines
+    waiting for a rate are kept in a small pending table, not in join state,
+    and no line is ever dropped.
     """
-    _use_rocksdb(spark)
-    lines = file_stream(spark, line_landing, ORDER_LINE_SCHEMA, max_files).dropDuplicates(
-        ["seq", "date", "customer_key", "pos", "product_id"])
-    docs = file_stream(spark, rate_landing, RATE_SCHEMA, max_files).dropDuplicates(["file_name"])
-    day_rates = rates.cross_rates(docs.select(
-        "file_name", "fetched_at", "base", "rates").transform(_snapshot_rows)).where("usable")
-    with_day = lines.withColumn("_rate_day", parse_date_key("date"))
-    joined = with_day.join(day_rates.select(F.col("rate_date").alias("_rate_day"), "inr_to_cad"), "_rate_day")
+    root = output.rstrip("/")
+    versions, rate_days, pending, resolved = (f"{root}/{n}" for n in ("versions", "rates", "pending", "resolved"))
+    lines = file_stream(spark, line_landing, ORDER_LINE_SCHEMA, max_files)
+    docs = file_stream(spark, rate_landing, RATE_SCHEMA, max_files)
+    tagged = lines.select(F.struct(*lines.columns).alias("line"), F.lit(None).cast(RATE_SCHEMA_STRUCT).alias("rate")) \
+        .unionByName(docs.select(F.lit(None).cast(LINE_SCHEMA_STRUCT).alias("line"), F.struct(*docs.columns).alias("rate")))
     p = prices.select(F.col("product_id").alias("_pid"), "price_inr")
-    out = joined.join(F.broadcast(p), joined["product_id"] == p["_pid"], "left").drop("_pid", "_rate_day")
-    out = out.withColumn("price_cad", F.when(F.col("price_inr").isNotNull(),
-                                             round_cents(F.col("price_inr") * F.col("inr_to_cad"))))
-    out = out.select("seq", "pos", "date", "product_id", "price_inr", "inr_to_cad", "price_cad")
-    return _start(out.writeStream.format("parquet").option("path", output).outputMode("append"),
-                  checkpoint, available_now)
+
+    def price(rows: DataFrame, days: DataFrame, version: int) -> DataFrame:
+        d = rows.withColumn("_day", parse_date_key("date"))
+        d = d.join(F.broadcast(p), d["product_id"] == p["_pid"], "left").drop("_pid")
+        d = d.join(F.broadcast(days.select(F.col("rate_date").alias("_day"), "inr_to_cad")), "_day", "left")
+        cad = F.when(F.col("price_inr").isNotNull() & F.col("inr_to_cad").isNotNull(),
+                     round_cents(F.col("price_inr") * F.col("inr_to_cad")))
+        return d.select(*PRICED_COLUMNS[:-1], cad.alias("price_cad"), F.lit(version).cast("bigint").alias("version"),
+                        "_day")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if _committed(session, _batch_folder(versions, batch_id)):
+            return
+        new_docs = batch.where(F.col("rate").isNotNull()).select("rate.*")
+        new_days = rates.cross_rates(_snapshot_rows(new_docs).dropDuplicates(["rate_date"])).where("usable").select(
+            "rate_date", "inr_to_cad")
+        write_batch_once(new_days, rate_days, batch_id)
+        days = read_batches(session, rate_days, RATE_DAY_SCHEMA).dropDuplicates(["rate_date"])
+        new_lines = batch.where(F.col("line").isNotNull()).select("line.*").distinct()
+        priced = price(new_lines, days, batch_id)
+        waiting = read_batches(session, pending, PENDING_SCHEMA).join(
+            read_batches(session, resolved, "seq bigint, pos int"), ["seq", "pos"], "left_anti")
+        repriced = price(waiting.drop("_day"), new_days, batch_id).where(F.col("inr_to_cad").isNotNull())
+        # Lines whose day is real but has no usable rate yet wait for it.
+        still = priced.where(F.col("_day").isNotNull() & F.col("inr_to_cad").isNull())
+        write_batch_once(still.select("seq", "pos", "date", "product_id", "_day"), pending, batch_id)
+        write_batch_once(repriced.select("seq", "pos"), resolved, batch_id)
+        write_batch_once(priced.drop("_day").unionByName(repriced.drop("_day")), versions, batch_id)
+
+    return _start(tagged.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+LINE_SCHEMA_STRUCT = f"struct<{ORDER_LINE_SCHEMA.replace(' string', ':string').replace(' bigint', ':bigint').replace(' int', ':int')}>"
+RATE_SCHEMA_STRUCT = ("struct<file_name:string,fetched_at:timestamp,base:string,rates:map<string,double>>")
+PENDING_SCHEMA = "seq bigint, pos int, date string, product_id string, _day date"
+
+
+def read_priced_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The latest version of every line: one row per ``(seq, pos)``."""
+    rows = read_batches(spark, f"{output.rstrip('/')}/versions", PRICED_SCHEMA)
+    latest = rows.groupBy("seq", "pos").agg(F.max_by(F.struct(*[F.col(c) for c in PRICED_COLUMNS]), "version").alias("_r"))
+    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in PRICED_COLUMNS])
 
 
 def _snapshot_rows(docs: DataFrame) -> DataFrame:
