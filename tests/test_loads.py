@@ -147,3 +147,27 @@ def test_one_day_end_to_end(spark, small_dir):
     assert _same(fact.select(*FACT_COLUMNS), expected.select(*FACT_COLUMNS))
     marks = sinks.read_current(spark, warehouse.marks).agg(F.max("max_customer_id")).first()[0]
     assert marks == built.agg(F.max("customer.id")).first()[0]
+
+
+def test_schema_routing():
+    assert sinks.schema_name("  marts ", "analytics") == "marts"
+    assert sinks.schema_name(None, "analytics") == "analytics"
+    assert sinks.schema_name("   ", "dev") == "dev"
+    assert sinks.table_path("/w/", "marts", "customers_dim") == "/w/marts/customers_dim"
+
+
+def test_published_json_lines_keep_text_and_nulls(spark):
+    # Invented document for the test.
+    doc = [("a1", None, 12001, [("P1", None)], (5, "Zoé Côté", None, "1 rue A, Québec", None, None))]
+    from tillwise.schemas import DOCUMENT
+
+    df = spark.createDataFrame(doc, DOCUMENT)
+    location = new_work_dir(spark, "publish-test")
+    first = sinks.publish_json_lines(df, location)
+    second = sinks.publish_json_lines(df.withColumn("id", F.lit("a2")), location)
+    assert sinks.current_generation(spark, location) == second != first
+    text = "".join(r.value for r in spark.read.text(f"{second}/data").collect())
+    assert "Zoé Côté" in text and "\\u00e9" not in text
+    assert '"date":null' in text and '"price":null' in text
+    back = sinks.read_current(spark, location, fmt="json", schema=DOCUMENT).collect()
+    assert [r.id for r in back] == ["a2"] and back[0].customer.name == "Zoé Côté"
