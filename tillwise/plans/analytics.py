@@ -30,84 +30,103 @@ def _attributes(spark, base_dir) -> DataFrame:
 
 
 def daily_store_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, transactions and items per transaction date and store."""
     return analytics.daily_store_revenue(_measures(spark, base_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: purchases, items, spend and first and last purchase dates."""
     return analytics.customer_lifetime_value(_measures(spark, base_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty products with the highest revenue."""
     return analytics.top_products_by_revenue(_fact(spark, base_dir))
 
 
 def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents per basket size and their share."""
     return analytics.basket_size_distribution(marts.distinct_documents(_docs(spark, base_dir), ["items"]))
 
 
 def monthly_repeat_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: purchases, purchases by returning customers and their share."""
     return analytics.monthly_repeat_rate(_measures(spark, base_dir))
 
 
 def revenue_by_color(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and revenue per catalog colour."""
     return analytics.revenue_by_color(_fact(spark, base_dir), _attributes(spark, base_dir))
 
 
 def brand_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and revenue per month, catalog brand and gender."""
     return analytics.brand_monthly_revenue(_fact(spark, base_dir), _attributes(spark, base_dir))
 
 
 def new_customers_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers making their first purchase on each day."""
     return analytics.new_customers_per_day(_measures(spark, base_dir))
 
 
 def monthly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts and the share of each still buying in later months."""
     return analytics.monthly_cohort_retention(_measures(spark, base_dir))
 
 
 def rolling_7day_store_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-day trailing revenue per store for every day of its selling period."""
     return analytics.rolling_store_revenue(_fact(spark, base_dir))
 
 
 def product_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pairs bought together in at least five baskets."""
     return analytics.product_pair_counts(marts.distinct_documents(_docs(spark, base_dir), ["items"]))
 
 
 def product_daily_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, transactions and revenue per product and day."""
     return analytics.product_daily_units(_fact(spark, base_dir))
 
 
 def load_lag_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per daily run: documents, distinct ids, replays and the largest date lag."""
     return runs.load_lag_by_run(_docs(spark, base_dir))
 
 
 def returning_share_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per daily run: new documents and the share from customers seen in earlier runs."""
     return runs.returning_share_by_run(_docs(spark, base_dir))
 
 
 def customer_purchase_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between each customer's consecutive purchases."""
     return runs.customer_purchase_intervals(_measures(spark, base_dir))
 
 
 def approx_daily_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct customers per day (HyperLogLog++)."""
     from tillwise.operators import approx
 
     return approx.approx_daily_distinct_customers(_measures(spark, base_dir))
 
 
 def approx_basket_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile basket totals per store."""
     from tillwise.operators import approx
 
     return approx.approx_basket_total_quantiles(_measures(spark, base_dir))
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty best-selling products by units."""
     from tillwise.operators import approx
 
     return approx.top_units(marts.distinct_documents(_docs(spark, base_dir), ["items"]))
 
 
 def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer ids grouped into clusters linked by shared card numbers or e-mails."""
     from pyspark.sql import functions as F
 
     from tillwise.operators import identity

@@ -21,6 +21,7 @@ def loaded_dimension(spark: SparkSession, base_dir: str) -> DataFrame | None:
 
 
 def max_customer_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer-id high-water mark of the loaded dimension (0 when it is empty or missing)."""
     dim = loaded_dimension(spark, base_dir)
     if dim is None:
         return spark.range(1).select(F.lit(0).cast("bigint").alias("max_customer_id"))
@@ -32,6 +33,9 @@ def _shoppers(spark, base_dir) -> DataFrame:
 
 
 def allocate_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer id of every arriving transaction: known keys share one, new customers get gap-free ids above
+    the high-water mark.
+    """
     people = _shoppers(spark, base_dir)
     high = documents.high_water_mark(loaded_dimension(spark, base_dir))
     customers = documents.allocate_customer_ids(people, high)
@@ -39,25 +43,32 @@ def allocate_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer key: the details of its earliest transaction, its transaction count and whether later ones
+    changed.
+    """
     return documents.returning_customers(read_table(spark, base_dir, "shopper_records"))
 
 
 def regional_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shopper addresses in Quebec without a suite or apartment, put on one line."""
     people = _shoppers(spark, base_dir)
     return people.where(contacts.is_regional_address("address")).select(
         "seq", "customer_key", contacts.one_line_address("address").alias("address_line"))
 
 
 def derived_emails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shopper's e-mail derived from the name without white space."""
     return _shoppers(spark, base_dir).select("seq", "name", contacts.email_from_name("name").alias("email"))
 
 
 def customer_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shopper's first and last name, split on single spaces."""
     return _shoppers(spark, base_dir).select(
         "seq", contacts.name_part("name", 1).alias("first_name"), contacts.name_part("name", 2).alias("last_name"))
 
 
 def nest_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ordered basket per arriving transaction, exact repeats once."""
     return documents.nest_baskets(read_table(spark, base_dir, "order_lines"))
 
 
@@ -85,6 +96,9 @@ def build_documents(spark: SparkSession, base_dir: str, work_dir: str,
 
 
 def build_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The day's nested, priced documents with allocated customer ids; also published as JSON lines, with
+    unpriced lines listed.
+    """
     return build_documents(spark, base_dir, new_work_dir(spark, "build"))
 
 
@@ -94,5 +108,6 @@ def publish_location(spark: SparkSession) -> str:
 
 
 def publish_batch_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and publish the day's documents as one JSON-lines batch; returns the batch read back."""
     build_transactions(spark, base_dir)
     return sinks.read_current(spark, publish_location(spark), fmt="json", schema=DOCUMENT)

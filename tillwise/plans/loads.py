@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import run_date
 from tillwise.operators import history, marts
 from tillwise.plans import sinks
-from tillwise.schemas import CUSTOMERS_DIM, DIM_COLUMNS, DOCUMENT, DOCUMENT_COLUMNS, FACT_COLUMNS, LOAD_AUDIT, STAGING, TRANSACTIONS_FACT
+from tillwise.schemas import (CUSTOMERS_DIM, DIM_COLUMNS, DOCUMENT, DOCUMENT_COLUMNS, FACT_COLUMNS, LOAD_AUDIT, STAGING,
+                              TRANSACTIONS_FACT)
 from tillwise.session import new_work_dir
 from tillwise.sources import raw_json
 from tillwise.tables import read_table
@@ -57,6 +58,7 @@ def append_new_dimension_rows(spark: SparkSession, dim_location: str, docs: Data
 
 
 def customers_dim_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded dimension after appending the documents' dimension rows, without a key."""
     location = _table_from(spark, new_work_dir(spark, "customers_dim"), CUSTOMERS_DIM,
                            read_table(spark, base_dir, "loaded_customers_dim"))
     append_dimension_rows(spark, location, _docs(spark, base_dir))
@@ -64,6 +66,7 @@ def customers_dim_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replay_safe_dim_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded dimension after appending only the tuples it does not hold yet."""
     location = _table_from(spark, new_work_dir(spark, "customers_dim"), CUSTOMERS_DIM,
                            read_table(spark, base_dir, "loaded_customers_dim"))
     append_new_dimension_rows(spark, location, _docs(spark, base_dir))
@@ -90,6 +93,7 @@ def publish_dev_marts(docs: DataFrame, schema: str | None = None) -> dict[str, D
 
 
 def dev_latest_batch_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table over the latest run's documents only, published with the dimension as views."""
     return publish_dev_marts(_docs(spark, base_dir))["transactions_fact"]
 
 
@@ -126,6 +130,7 @@ def replay_safe_facts(docs: DataFrame) -> DataFrame:
 
 
 def replay_safe_fact_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table after appending every batch in order, skipping item keys already present."""
     return replay_safe_facts(_docs(spark, base_dir))
 
 
@@ -142,6 +147,7 @@ def customer_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versioned history of each customer's attributes, a new version at every change."""
     return history.customer_history(_docs(spark, base_dir))
 
 
@@ -244,6 +250,7 @@ def run_elt_day(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> Dat
 
 
 def daily_elt_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every raw batch file as a daily batch and append both marts; returns the fact rows appended."""
     warehouse = Warehouse(new_work_dir(spark, "warehouse"))
     start_warehouse(spark, warehouse, read_table(spark, base_dir, "loaded_customers_dim"))
     return run_batches(spark, warehouse, read_table(spark, base_dir, "batch_lines"))
@@ -360,6 +367,7 @@ def resume_loads(spark: SparkSession, log: LoadLog, lines: DataFrame, stop_befor
 
 
 def resume_batch_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the batch files without a committed attempt, recording each attempt in the audit log."""
     log = LoadLog(spark, new_work_dir(spark, "resumable_load"))
     log.start(read_table(spark, base_dir, "load_audit"))
     return resume_loads(spark, log, read_table(spark, base_dir, "batch_lines"))
@@ -409,6 +417,7 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def archive_batches_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append every delivered batch to a JSON-lines archive; returns the archive read back."""
     archive = new_work_dir(spark, "archive")
     archive_batches(_docs(spark, base_dir), archive)
     return read_archive(spark, archive)

@@ -48,10 +48,14 @@ def price_order_lines(spark: SparkSession, base_dir: str, work_dir: str) -> Data
 
 
 def priced_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct arriving order line priced in CAD (null when it cannot be priced); the unpriced dates and
+    products are reported beside it.
+    """
     return price_order_lines(spark, base_dir, new_work_dir(spark, "pricing"))
 
 
 def missing_rate_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates of arriving order lines that have no usable rate, with the reason and line count."""
     lines = distinct_order_lines(spark, base_dir)
     per_date = lines.groupBy("date").agg(F.count(F.lit(1)).alias("lines"))
     per_date = per_date.withColumn("_day", parse_date_key("date"))
@@ -66,6 +70,7 @@ def missing_rate_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rate_calendar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days of the transaction period without a usable cross rate, and whether a document exists for them."""
     days = pricing.calendar(spark, *TRANSACTION_PERIOD, name="rate_date")
     cross = _cross(spark, base_dir)
     joined = days.join(cross, "rate_date", "left")
@@ -74,6 +79,9 @@ def rate_calendar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_conversion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Basket elements whose CAD price differs from the catalog price converted at that day's rate, with a
+    reason.
+    """
     docs = marts.distinct_documents(read_table(spark, base_dir, "purchase_docs"), ["date", "items"])
     elems = docs.select("id", "date", F.posexplode("items").alias("pos", "item")).select(
         F.col("id").alias("transaction_id"), (F.col("pos") + 1).cast("int").alias("item_position"),
@@ -90,6 +98,7 @@ def price_conversion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_revenue_eur(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily fact revenue in CAD and in euros at that day's rate."""
     fact = marts.transactions_fact(read_table(spark, base_dir, "purchase_docs"))
     fact = fact.where(is_valid_date_key("transaction_date")).withColumn("day", parse_date_key("transaction_date"))
     daily = fact.groupBy("day").agg(decimal_sum("item_price").alias("revenue_cad"))

@@ -245,7 +245,7 @@ def start_priced_lines(spark: SparkSession, line_landing: str, rate_landing: str
     return _start(tagged.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
-LINE_SCHEMA_STRUCT = f"struct<{ORDER_LINE_SCHEMA.replace(' string', ':string').replace(' bigint', ':bigint').replace(' int', ':int')}>"
+LINE_SCHEMA_STRUCT = "struct<seq:bigint,date:string,customer_key:string,pos:int,product_id:string>"
 RATE_SCHEMA_STRUCT = ("struct<file_name:string,fetched_at:timestamp,base:string,rates:map<string,double>>")
 PENDING_SCHEMA = "seq bigint, pos int, date string, product_id string, _day date"
 
