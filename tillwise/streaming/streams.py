@@ -269,3 +269,11 @@ def _snapshot_rows(docs: DataFrame) -> DataFrame:
 def read_output(spark: SparkSession, output: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(output).select(*columns)
 
+
+
+def read_waiting_lines(spark: SparkSession, output: str) -> DataFrame:
+    """Lines still waiting for their day's rate: a real date but no usable rate yet."""
+    root = output.rstrip("/")
+    waiting = read_batches(spark, f"{root}/pending", PENDING_SCHEMA)
+    done = read_batches(spark, f"{root}/resolved", "seq bigint, pos int")
+    return waiting.join(done, ["seq", "pos"], "left_anti").select("seq", "pos", "date", "product_id")
