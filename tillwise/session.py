@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 # Settings every tillwise job relies on: UTC timestamps, ANSI semantics (casts
 # that overflow raise instead of silently producing null) and adaptive query
 # execution, which re-plans joins from runtime sizes and splits skewed partitions.
+# The web UI stays off.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -18,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove this application's own checkpoint files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
