@@ -33,7 +33,7 @@ def distinct_documents(docs: DataFrame, columns: list | None = None) -> DataFram
 
     ``columns`` lists what to carry besides ``id``: column names, or
     ``(name, Column)`` pairs such as ``customer_fields("id")``.  The pick is a
-    ``min_by`` aggregate, so copies within a task collapse before the exchange.
+    ``min_by`` aggregate after a single hash exchange on ``id``.
     """
     specs = columns if columns is not None else [c for c in docs.columns if c not in ("id",)]
     named = [(c, F.col(c)) if isinstance(c, str) else c for c in specs if c != "id"]
@@ -42,7 +42,10 @@ def distinct_documents(docs: DataFrame, columns: list | None = None) -> DataFram
         return docs.select("id", *[col.alias(n) for n, col in named]).dropDuplicates(["id"])
     payload = F.struct(*[col.alias(n) for n, col in named])
     order = F.struct(F.col("loaded_at"), F.col("batch_file"))
-    picked = docs.groupBy("id").agg(F.min_by(payload, order).alias("_doc"))
+    # Hash-partition by id first: both aggregation steps then run after the one
+    # exchange and share one sort, and the map side only scans and writes.
+    keyed = docs.select("id", payload.alias("_p"), order.alias("_o")).repartition("id")
+    picked = keyed.groupBy("id").agg(F.min_by("_p", "_o").alias("_doc"))
     return picked.select("id", *[F.col("_doc")[n].alias(n) for n in names])
 
 
