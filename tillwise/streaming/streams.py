@@ -164,10 +164,13 @@ def start_daily_revenue(spark: SparkSession, landing: str, output: str, checkpoi
         decimal_sum("t").alias("revenue"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        gen = f"{output.rstrip('/')}/{sinks.GENERATION_PREFIX}{batch_id:012d}"
-        if not sinks.table_exists_path(batch.sparkSession, f"{gen}/{sinks.READY_MARKER}"):
-            batch.write.mode("append").parquet(f"{gen}/data")
-            sinks.mark_ready(batch.sparkSession, gen)
+        session = batch.sparkSession
+        stamp = f"{sinks.GENERATION_PREFIX}{batch_id:012d}-"
+        if any(g.startswith(stamp) for g in sinks.generations(session, output)):
+            return  # an earlier attempt of this micro-batch already published
+        gen = f"{output.rstrip('/')}/{stamp}{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{gen}/data")
+        sinks.mark_ready(session, gen)
 
     return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
 
