@@ -2,7 +2,8 @@
 
 The steps are table operators: baskets are nested per transaction, customers
 are resolved per key, ids are allocated without gaps, and the document is
-assembled with ``struct``.  Nothing is collected to the driver; the id
+assembled with ``struct``.  No table data reaches the driver, only two kinds
+of scalar: the high-water mark and the bounds of first arrival.  The id
 allocation numbers customers inside range buckets and offsets each bucket by
 the prefix sum of the bucket sizes, a table of at most ``buckets`` rows.
 """
