@@ -142,3 +142,33 @@ def test_catalog_text_rules(spark):
     got = [r[0] for r in df.select(text.parse_decimal_text(text.strip_quotes("v"))).collect()]
     assert got == [1299.0, 1299.0, 1299.0, None, None, None, None]
     assert not any(isinstance(g, float) and math.isnan(g) for g in got)
+
+
+def _layout(d: str) -> str:
+    n = len(d)
+
+    def sub(start, length):
+        start = max(start, 1)
+        return d[start - 1:start - 1 + length]
+
+    return f"{sub(n - 9, 3)}-{sub(n - 6, 3)}-{sub(n - 3, 4)}"
+
+
+def _python_rules(phone):
+    """The phone rules stated directly in Python, as a brute-force check."""
+    if phone is None:
+        return None, None
+    before = phone.split("x", 1)[0]
+    digits = "".join(ch for ch in before if "0" <= ch <= "9")
+    p = phone.find("x") + 1
+    ext = phone[p:] if p > 0 and len(phone) - p > 1 else None
+    return _layout(digits), ext
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789xX -.()+５e", max_size=24), min_size=1, max_size=60))
+def test_phone_rules_match_a_direct_statement(spark, phones):
+    df = spark.createDataFrame([(p,) for p in phones], "phone string")
+    rows = df.select(contacts.format_phone("phone").alias("f"), contacts.phone_extension("phone").alias("e")).collect()
+    for phone, row in zip(phones, rows):
+        assert (row["f"], row["e"]) == _python_rules(phone), phone
