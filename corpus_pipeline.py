@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import stored
 from tillwise.llm.decontamination import benchmark_matches
 from tillwise.llm.line_dedup import drop_repeated_lines
-from tillwise.llm.packing import pack_documents
+from tillwise.llm.packing import pack_pieces, tokenized_pieces
 from tillwise.llm.quality import QuadraticDiscriminant, document_statistics, good_documents
 from tillwise.llm.queries import held_out
 from tillwise.llm.simhash import near_duplicates
@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Tokenise the documents and place them in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_pieces(tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
 
 
 STAGES = [

@@ -13,9 +13,10 @@ token ids stay where they were written.
 
 from __future__ import annotations
 
-import os
-import re
+from array import array
+from base64 import b64decode
 from collections.abc import Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -26,44 +27,18 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.batches import row_numbers, slices, stored
 
-#: A space that starts the next word: byte-level BPE never merges across it.
-WORD_START = re.compile(r" (?=\S)")
-KNOWN_WORDS = 400_000
+#: How byte-level BPE vocabularies of this family split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of frequent words.
+@cache
+def load_tokenizer(ranks: bytes):
+    """The tokenizer of a rank file: a line for each token with its bytes in base64 and its id."""
+    import tiktoken
 
-    The tokenizer's split pattern always starts a new piece at a single space
-    before a character that isn't white space.  So a text's ids are those of its
-    words in a row, each with the space in front of it.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, each as four bytes, lowest first."""
-        first, *words = text.split(" ")
-        new = set(words).difference(self.known)
-        if any(not word or word[0].isspace() for word in new) or first.isspace():
-            first, *words = WORD_START.split(text)
-            new = set(words).difference(self.known)
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = set(words)
-            ordered = list(new)
-            self.known.update(zip(ordered, self._encode([f" {word}" for word in ordered])))
-        return b"".join([*self._encode([first]), *map(self.known.__getitem__, words)])
+    tokens = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
 
 
 def piece_bounds(tokens: int, length: int) -> Iterator[tuple[int, int]]:
@@ -74,34 +49,40 @@ def piece_bounds(tokens: int, length: int) -> Iterator[tuple[int, int]]:
         start, end = end, end + length
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int,
+def tokenized_pieces(docs: DataFrame, ranks_path: str, length: int = 1024, end_id: int = 2,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``row, doc_id, piece, start, length, tokens``: every document's ids and ``end_id``, cut to ``length``.
 
-    ``tokens`` holds the ids as unsigned 32-bit integers, lowest byte first.
-    The tokenizer file is read here and shipped with the job, so executors need
-    no copy of it.
+    ``row`` is a number of the piece's own, and ``tokens`` holds the ids as
+    unsigned 32-bit integers, lowest byte first.  The rank file is read here and
+    shipped with the job, so executors need no copy of it.  The pieces are stored,
+    so that packing and writing them doesn't tokenise twice.
+
+    * A null or empty text is a document of one token, ``end_id``.
+    * The end-of-text mark counts as one token also where a text spells it out.
+    * Each row is a document of its own, also if it repeats an id; ids may be null.
+    * Other columns of ``docs`` are not read.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    end = np.array([end_id], "<u4").tobytes()
+    ranks = Path(ranks_path).read_bytes()
     rows = docs.select(docs[id_column].alias("doc_id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, numbers = WordEncoder(definition), row_numbers()
+        encode, numbers = load_tokenizer(ranks).encode, row_numbers()
         for batch in slices(batches):
             out: list[tuple] = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = encoder.encode(text) + end
-                out += [(next(numbers), i, piece, a, b - a, ids[4 * a:4 * b])
-                        for piece, (a, b) in enumerate(piece_bounds(len(ids) // 4, length))]
+                ids = np.array(array("I", encode(text, allowed_special="all") + [end_id]), "<u4")
+                out += [(next(numbers), i, piece, a, b - a, ids[a:b].tobytes())
+                        for piece, (a, b) in enumerate(piece_bounds(len(ids), length))]
             row, source, piece, start, size, tokens = zip(*out)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row, pa.int64()), batch.column("doc_id").take(pa.array(source)), pa.array(piece, pa.int32()),
                  pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(tokens, pa.binary())],
                 ["row", "doc_id", "piece", "start", "length", "tokens"])
 
-    return rows.mapInArrow(cut, f"row long, doc_id {id_type}, piece int, start long, length long, tokens binary")
+    pieces = rows.mapInArrow(cut, f"row long, doc_id {id_type}, piece int, start long, length long, tokens binary")
+    return stored(pieces, "pieces")
 
 
 class OpenSequences:
@@ -151,28 +132,22 @@ def best_fit(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]
         bins.add(sequence, left - length)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 2,
-                   shard_pieces: int = 8192, **columns: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence.
-
-    Returns ``doc_id, piece, start, length, tokens, sequence_id, offset``.  The
-    pieces of a sequence fill it from offset 0 without gaps.  Sequence numbers
-    are unique but not consecutive.
+def pack_pieces(pieces: DataFrame, length: int = 1024, shard_pieces: int = 8192) -> DataFrame:
+    """``pieces`` with the ``sequence_id`` and ``offset`` of each, and without ``row``.
 
-    * A null or empty text is a document of one token, ``end_id``.
-    * Each row is a document of its own, also if it repeats an id; ids may be null.
-    * Other columns of ``docs`` are not read.
+    ``pieces`` has ``row``, a number of its own in each row, and ``length``, at
+    most the ``length`` of a sequence.  The pieces of a sequence fill it from
+    offset 0 without gaps.  Sequence numbers are unique but not consecutive.
+    Columns that aren't needed, such as the tokens, are best dropped before.
     """
-    pieces = stored(tokenized_pieces(docs, tokenizer_path, length, end_id, **columns), "pieces")
     shards = pieces.count() // shard_pieces + 1
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["length", "row"], ascending=False, ignore_index=True)
         places = np.array(list(best_fit(shard["length"].tolist(), length)), "int64")
-        return pd.DataFrame({"packed_row": shard["row"], "sequence_id": (shard["shard"] * 2**32) + places[:, 0],
+        return pd.DataFrame({"packed_row": shard["row"], "sequence_id": shard["shard"] * 2**32 + places[:, 0],
                              "offset": places[:, 1]})
 
     places = (pieces.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
               .groupBy("shard").applyInPandas(pack, "packed_row long, sequence_id long, offset long"))
-    return (pieces.join(places, F.col("row") == F.col("packed_row"))
-            .select("doc_id", "piece", "start", "length", "tokens", "sequence_id", "offset"))
+    return pieces.join(places, F.col("row") == F.col("packed_row")).drop("row", "packed_row")

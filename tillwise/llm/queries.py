@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.decontamination import benchmark_matches
 from tillwise.llm.exact_dedup import exact_duplicates
 from tillwise.llm.line_dedup import drop_repeated_lines
-from tillwise.llm.packing import pack_documents
+from tillwise.llm.packing import pack_pieces, tokenized_pieces
 from tillwise.llm.quality import QuadraticDiscriminant, document_statistics, quality_scores
 from tillwise.llm.simhash import near_duplicates
 from tillwise.llm.toxicity import toxicity_scores
@@ -40,9 +40,10 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document cut and packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = pack_documents(_table(spark, base_dir, "documents"), tokenizer)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = tokenized_pieces(_table(spark, base_dir, "documents"), ranks)
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
