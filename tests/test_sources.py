@@ -174,7 +174,31 @@ def test_raw_files_by_layout(spark, tmp_path):
     assert sorted((r.line_no, bytes(r.payload)) for r in lines.collect())[1] == (2, b"")
     docs = raw_json.staged_documents(raw_json.parse_lines(lines)).orderBy("line_no").collect()
     assert [d.id for d in docs] == ["a", "b"] and docs[1].customer.name == "�"
+    assert raw_json.file_report(raw_json.parse_lines(lines)).first().repaired_utf8 == 1
     whole = raw_json.read_raw_files(spark, str(tmp_path / "b.json"), layout=raw_json.DOCUMENT)
     assert sorted(d.id for d in raw_json.staged_documents(raw_json.parse_lines(whole)).collect()) == ["c", "d"]
     by_line = raw_json.parse_lines(raw_json.read_raw_files(spark, str(tmp_path / "b.json")))
     assert raw_json.file_report(by_line).first().bad_lines > 0
+
+
+def test_published_parts_load_as_one_batch(spark, tmp_path):
+    # Invented parts of one batch; the second has a line that is cut off on purpose.
+    (tmp_path / "part-0.json").write_text('{"id": "a"}\n{"id": "b"}\n')
+    (tmp_path / "part-1.json").write_text('{"id": "c"}\n')
+    whole = raw_json.parse_lines(raw_json.read_published_batch(spark, str(tmp_path)))
+    assert sorted(d.id for d in raw_json.staged_documents(whole).collect()) == ["a", "b", "c"]
+    (tmp_path / "part-1.json").write_text('{"id": "c"}\n{"id": \n')
+    broken = raw_json.parse_lines(raw_json.read_published_batch(spark, str(tmp_path)))
+    assert raw_json.staged_documents(broken).count() == 0
+    assert raw_json.file_report(broken).first().bad_lines == 1
+
+
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
+    (tmp_path / "a.json").write_text("".join(f"{i}\n" for i in range(1, 5001)))
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = raw_json.read_raw_files(spark, str(tmp_path / "a.json")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    assert sorted((r.line_no, bytes(r.payload)) for r in rows) == [(i, str(i).encode()) for i in range(1, 5001)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_key, parse_date_key
 from tillwise.functions.money import basket_total, decimal_sum
+from tillwise.operators.marts import customer_fields
 from tillwise.operators.joins import lookup_join
 from tillwise.schemas import TOTAL_PRICE
 from tillwise.session import reuse
@@ -21,13 +22,26 @@ PAIR_MIN_BASKETS = 5
 TOP_PRODUCTS = 20
 
 
+def purchase_inputs() -> list:
+    """What ``document_purchases`` needs of each document: no baskets."""
+    return [customer_fields("id"), "date"]
+
+
+def document_purchases(distinct_docs: DataFrame) -> DataFrame:
+    """Per document: customer id, date text and day."""
+    return distinct_docs.select("id", F.col("customer.id").alias("customer_id"), "date", parse_date_key("date").alias("day"))
+
+
+def measure_inputs() -> list:
+    """What ``document_measures`` needs of each document: its basket's size and total, not the basket."""
+    return [*purchase_inputs(), "store_id", ("size", F.array_size("items")), ("total", basket_total("items"))]
+
+
 def document_measures(distinct_docs: DataFrame) -> DataFrame:
     """Per document: customer id, date text and day, store, item count, basket total."""
     return distinct_docs.select(
         "id", F.col("customer.id").alias("customer_id"), "date", parse_date_key("date").alias("day"),
-        "store_id", F.coalesce(F.array_size("items"), F.lit(0)).alias("n_items"),
-        F.array_size("items").alias("size"), basket_total("items").alias("total"),
-    )
+        "store_id", F.coalesce("size", F.lit(0)).alias("n_items"), "size", "total")
 
 
 def daily_store_revenue(measures: DataFrame) -> DataFrame:
@@ -146,19 +160,12 @@ def rolling_store_revenue(fact: DataFrame, days: int = 7) -> DataFrame:
 def product_pair_counts(distinct_docs: DataFrame, min_baskets: int = PAIR_MIN_BASKETS) -> DataFrame:
     """Baskets containing each unordered product pair, for pairs in >= ``min_baskets``.
 
-    A pair can only reach the threshold when both products do, so baskets are
-    first reduced to products seen in at least ``min_baskets`` baskets.  Pairs
-    are then formed inside each basket with array functions: the work per
+    Pairs are formed inside each basket with array functions: the work per
     basket is bounded by the basket's own size, and counts are combined
     map-side before the exchange.
     """
-    baskets = distinct_docs.select(
-        "id", F.array_distinct(F.filter(F.col("items.product_id"), lambda p: p.isNotNull())).alias("products"))
-    memberships = reuse(baskets.select("id", F.explode("products").alias("product_id")))
-    frequent = (memberships.groupBy("product_id").agg(F.count(F.lit(1)).alias("_b"))
-                .where(F.col("_b") >= min_baskets).select("product_id"))
-    kept = memberships.join(frequent, "product_id", "left_semi")
-    reduced = kept.groupBy("id").agg(F.array_sort(F.collect_list("product_id")).alias("p")).where(F.size("p") > 1)
+    products = F.array_sort(F.array_distinct(F.filter(F.col("items.product_id"), lambda p: p.isNotNull())))
+    reduced = distinct_docs.select(products.alias("p")).where(F.size("p") > 1)
     pairs = reduced.select(F.explode(F.flatten(F.transform(
         "p", lambda a, i: F.transform(F.slice("p", i + 2, F.size("p")), lambda b: F.struct(a.alias("a"), b.alias("b")))
     ))).alias("pair"))

@@ -82,10 +82,10 @@ def card_number_audit(docs: DataFrame) -> DataFrame:
     c = F.col("customer")
     pairs = docs.select(c["id"].alias("customer_id"), c["card_number"].alias("card_number")).distinct()
     card = F.col("card_number")
-    plain = card.rlike(f"^[0-9]{{{CARD_DIGITS}}}$")
+    plain = card.rlike(rf"^[0-9]{{{CARD_DIGITS}}}\z")
     compact = F.regexp_replace(card, "[ -]", "")
     issue = (F.when(card.isNull() | (card == ""), F.lit("missing"))
-             .when(compact.rlike(f"^[0-9]{{{CARD_DIGITS}}}$"), F.lit("formatted"))
+             .when(compact.rlike(rf"^[0-9]{{{CARD_DIGITS}}}\z"), F.lit("formatted"))
              .otherwise(F.lit("length")))
     digits = F.coalesce(F.length(F.regexp_replace(card, "[^0-9]", "")), F.lit(0)).cast("int")
     return pairs.where(~F.coalesce(plain, F.lit(False))).select(

@@ -1,11 +1,6 @@
 """Connected components of customer ids linked by shared card numbers or e-mails.
 
-Ids and keys form a bipartite graph.  Each round, every key takes the smallest
-label among its ids and every id takes the smallest label among its keys, then
-labels jump to their label's label (pointer jumping), which shortens chains
-quickly.  Each round is two grouped minimums and joins of tables with one row
-per id or key; lineage is cut with ``checkpoint`` so a long chain neither grows
-the plan nor loses work when an executor is lost.
+Every key links the ids that hold it, and chains of links make a cluster.
 """
 
 from __future__ import annotations
@@ -13,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.components import connected_components
+from tillwise.session import reuse
+
 MIN_CARD_DIGITS = 15
-MAX_ROUNDS = 64
 
 
 def identity_links(rows: DataFrame) -> DataFrame:
@@ -25,34 +22,15 @@ def identity_links(rows: DataFrame) -> DataFrame:
     return cards.unionByName(mails).where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``customer_id, cluster_id`` with the smallest id of each component."""
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).distinct().checkpoint()
-    links = links.checkpoint()
-    for _ in range(max_rounds):
-        key_label = (links.join(labels, "customer_id")
-                     .groupBy("key").agg(F.min("label").alias("klabel")))
-        via_keys = (links.join(key_label, "key")
-                    .groupBy("customer_id").agg(F.min("klabel").alias("nlabel")))
-        merged = (labels.join(via_keys, "customer_id", "left")
-                  .select("customer_id", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        parent = merged.select(F.col("customer_id").alias("label"), F.col("label").alias("plabel"))
-        jumped = (merged.join(parent, "label", "left")
-                  .select("customer_id", F.least("label", F.coalesce("plabel", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "customer_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("customer_id", F.col("label").alias("cluster_id"))
-
-
 def identity_clusters(rows: DataFrame) -> DataFrame:
     """One row per customer id with its cluster id and cluster size."""
     ids = rows.where(F.col("customer_id").isNotNull())
-    comps = connected_components(ids.select("customer_id"), identity_links(ids))
+    links = reuse(identity_links(ids))
+    # Linking every id of a key to the key's smallest id connects them as well as all pairs would.
+    smallest = links.groupBy("key").agg(F.min("customer_id").alias("smallest"))
+    found = connected_components(links.join(smallest, "key").select("customer_id", "smallest"))
+    nodes = ids.select("customer_id").distinct()
+    comps = (nodes.join(found, nodes["customer_id"] == found["node"], "left")
+             .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")))
     sizes = comps.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

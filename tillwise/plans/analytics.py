@@ -9,16 +9,16 @@ from tillwise.sources import catalog
 from tillwise.tables import read_table
 
 
-def _measure_columns() -> list:
-    return [marts.customer_fields("id"), "date", "store_id", "items"]
-
-
 def _docs(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "purchase_docs")
 
 
 def _measures(spark, base_dir) -> DataFrame:
-    return analytics.document_measures(marts.distinct_documents(_docs(spark, base_dir), _measure_columns()))
+    return analytics.document_measures(marts.distinct_documents(_docs(spark, base_dir), analytics.measure_inputs()))
+
+
+def _purchases(spark, base_dir) -> DataFrame:
+    return analytics.document_purchases(marts.distinct_documents(_docs(spark, base_dir), analytics.purchase_inputs()))
 
 
 def _fact(spark, base_dir) -> DataFrame:
@@ -51,7 +51,7 @@ def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_repeat_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: purchases, purchases by returning customers and their share."""
-    return analytics.monthly_repeat_rate(_measures(spark, base_dir))
+    return analytics.monthly_repeat_rate(_purchases(spark, base_dir))
 
 
 def revenue_by_color(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,12 +66,12 @@ def brand_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_customers_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers making their first purchase on each day."""
-    return analytics.new_customers_per_day(_measures(spark, base_dir))
+    return analytics.new_customers_per_day(_purchases(spark, base_dir))
 
 
 def monthly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly first-purchase cohorts and the share of each still buying in later months."""
-    return analytics.monthly_cohort_retention(_measures(spark, base_dir))
+    return analytics.monthly_cohort_retention(_purchases(spark, base_dir))
 
 
 def rolling_7day_store_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,14 +101,14 @@ def returning_share_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_purchase_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days between each customer's consecutive purchases."""
-    return runs.customer_purchase_intervals(_measures(spark, base_dir))
+    return runs.customer_purchase_intervals(_purchases(spark, base_dir))
 
 
 def approx_daily_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct customers per day (HyperLogLog++)."""
     from tillwise.operators import approx
 
-    return approx.approx_daily_distinct_customers(_measures(spark, base_dir))
+    return approx.approx_daily_distinct_customers(_purchases(spark, base_dir))
 
 
 def approx_basket_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

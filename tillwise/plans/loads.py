@@ -237,15 +237,15 @@ def run_elt_day(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> Dat
     published batch file through staging, and append both marts.
 
     Returns the fact rows in the warehouse.  The warehouse must exist
-    (``start_warehouse``); its dimension supplies the high-water mark.  Each
-    part file of the published batch loads as one all-or-nothing unit.
+    (``start_warehouse``); its dimension supplies the high-water mark.  The day
+    loads as a whole or not at all, however many part files it was written in.
     """
     from tillwise.plans.documents import build_documents, publish_location
 
     build_documents(spark, base_dir, new_work_dir(spark, "build"),
                     dimension=sinks.read_current(spark, warehouse.dimension))
     published = sinks.current_generation(spark, publish_location(spark))
-    lines = raw_json.read_raw_files(spark, f"{published}/data/*.json")
+    lines = raw_json.read_published_batch(spark, f"{published}/data")
     return run_batches(spark, warehouse, lines)
 
 

@@ -80,13 +80,18 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Rows of every committed micro-batch (the first committed attempt of each)."""
+def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of every committed micro-batch (the first committed attempt of each).
+
+    A micro-batch that reads what it also writes passes its own number as
+    ``before``: run again after a stop, it then sees what it saw the first time.
+    """
     fs, hpath = sinks._fs(spark, root)
     paths = []
     if fs.exists(hpath):
         for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
-            if status.getPath().getName().startswith("batch="):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and (before is None or int(name.removeprefix("batch=")) < before):
                 done = _committed(spark, status.getPath().toString())
                 if done:
                     paths.append(done[0])
@@ -112,7 +117,7 @@ def start_staging_ingest(spark: SparkSession, landing: str, output: str, checkpo
 
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        seen = read_batches(session, report_root, REPORT_SCHEMA).where("loadable").select("file_name")
+        seen = read_batches(session, report_root, REPORT_SCHEMA, before=batch_id).where("loadable").select("file_name")
         fresh = batch.join(seen, "file_name", "left_anti")
         parsed = raw_json.parse_lines(fresh)
         report = raw_json.file_report(parsed)
@@ -236,8 +241,8 @@ def start_priced_lines(spark: SparkSession, line_landing: str, rate_landing: str
         days = read_batches(session, rate_days, RATE_DAY_SCHEMA).dropDuplicates(["rate_date"])
         new_lines = batch.where(F.col("line").isNotNull()).select("line.*").distinct()
         priced = price(new_lines, days, batch_id)
-        waiting = read_batches(session, pending, PENDING_SCHEMA).join(
-            read_batches(session, resolved, "seq bigint, pos int"), ["seq", "pos"], "left_anti")
+        waiting = read_batches(session, pending, PENDING_SCHEMA, before=batch_id).join(
+            read_batches(session, resolved, "seq bigint, pos int", before=batch_id), ["seq", "pos"], "left_anti")
         repriced = price(waiting.drop("_day"), new_days, batch_id).where(F.col("inr_to_cad").isNotNull())
         # Lines whose day is real but has no usable rate yet wait for it.
         still = priced.where(F.col("_day").isNotNull() & F.col("inr_to_cad").isNull())
