@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import documents
 from tillwise.plans import documents as jobs
+from tillwise.session import new_work_dir
 
 
 def test_gap_free_ids_in_first_seq_order(spark):
@@ -46,5 +47,15 @@ def test_built_documents_follow_the_producer(spark, odd_dir):
     assert docs.where(F.col("customer.address").contains("\n")).count() == 0
 
 
+def test_unpriced_list_holds_the_documents_lines_once(spark, odd_dir):
+    work = new_work_dir(spark, "unpriced-test")
+    docs = jobs.build_documents(spark, odd_dir, work)
+    listed = spark.read.parquet(f"{work}/unpriced_lines")
+    unpriced = docs.select("seq", F.explode("items").alias("item")).where("item.price is null")
+    assert listed.count() > 0 and listed.distinct().count() == listed.count()
+    assert listed.select("seq", "product_id").exceptAll(unpriced.select("seq", "item.product_id")).count() == 0
+    assert unpriced.count() == listed.count()
+
+
 def test_missing_dimension_counts_as_zero(spark, tmp_path):
     assert jobs.max_customer_id(spark, str(tmp_path)).first()[0] == 0

@@ -58,6 +58,28 @@ def test_merge_order_does_not_matter(spark, odd_dir):
     assert _same(one, forward) and _same(one, backward) and _same(one, again)
 
 
+def test_second_merge_updates_and_inserts(spark):
+    # Invented customer documents for the test.
+    def docs(*rows):
+        return spark.createDataFrame(
+            [(f"{c}-{day}", "20240101", (c, "Ann Lee", None, address, None, None), dt.datetime(2024, 1, day))
+             for c, address, day in rows],
+            "id string, date string, customer struct<id:bigint,name:string,email:string,address:string,phone:string,"
+            "card_number:string>, loaded_at timestamp")
+
+    def stored():
+        rows = history.current_table(sinks.read_current(spark, location)).collect()
+        return {r.customer_id: (r.address, r.last_loaded_at.day) for r in rows}
+
+    location = new_work_dir(spark, "merge-test")
+    loads.merge_customers(spark, location, docs((1, "old", 1), (2, "same", 1)))
+    later = docs((1, "new", 2), (3, "first", 2))
+    loads.merge_customers(spark, location, later)
+    assert stored() == {1: ("new", 2), 2: ("same", 1), 3: ("first", 2)}
+    loads.merge_customers(spark, location, later)
+    assert stored() == {1: ("new", 2), 2: ("same", 1), 3: ("first", 2)}
+
+
 def test_history_versions(spark):
     # Invented customer documents for the test: A, A, B, A gives three versions.
     t = [dt.datetime(2024, 1, d) for d in (1, 2, 3, 4)]
@@ -125,6 +147,12 @@ def test_archive_appends_never_repeat(spark, small_dir):
     loads.archive_batches(docs, archive)
     back = loads.read_archive(spark, archive)
     assert _same(back, docs.select("id", "date", "store_id", "items", "customer"))
+    # No file holds documents of two batches, and no batch was written by two appends.
+    files = (spark.read.option("recursiveFileLookup", True).text(f"{archive}/data").select("_metadata.file_path").distinct()
+             .select(F.regexp_extract("file_path", "(append-[^/]+)/batch_file=([^/]+)/[^/]+$", 1).alias("append"),
+                     F.regexp_extract("file_path", "(append-[^/]+)/batch_file=([^/]+)/[^/]+$", 2).alias("batch")))
+    appends = files.groupBy("batch").agg(F.count_distinct("append").alias("n")).collect()
+    assert len(appends) == len(batches) and all(r.batch and r.n == 1 for r in appends)
 
 
 def test_dev_views_hold_only_the_latest_batch(spark, small_dir):

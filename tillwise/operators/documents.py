@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import contacts
 from tillwise.functions.money import store_id_for
+from tillwise.session import reuse
 
 SHOPPER_ATTRIBUTES = ["name", "address", "phone", "card_number"]
 ID_BUCKETS = 4096  # range buckets used to number customers in parallel
@@ -100,9 +101,11 @@ def allocate_customer_ids(shoppers: DataFrame, high_water: int) -> DataFrame:
     """Customers numbered above the high-water mark in order of first ``seq``.
 
     Returns one row per customer: ``customer_key, first_seq, customer_id`` and
-    the first row's attributes.
+    the first row's attributes.  Customers are stored before and after they are
+    numbered, since several branches of a plan read both.
     """
-    return number_in_order(customers_by_key(shoppers), "first_seq", high_water, "customer_id")
+    customers = reuse(customers_by_key(shoppers))
+    return reuse(number_in_order(customers, "first_seq", high_water, "customer_id"))
 
 
 def ids_per_seq(shoppers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -158,7 +161,7 @@ def build_documents(priced_lines: DataFrame, shoppers: DataFrame, high_water: in
     product_id``) with their ``price_cad``; exact repeats count once, and lines
     whose ``seq`` has no shopper row are dropped.
     """
-    people = distinct_shoppers(shoppers)
+    people = reuse(distinct_shoppers(shoppers))
     customers = allocate_customer_ids(people, high_water)
     per_seq = ids_per_seq(people, customers)
     line = F.struct(F.col("pos").cast("int").alias("pos"), F.col("product_id"), F.col("price_cad").alias("price"),

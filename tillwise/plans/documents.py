@@ -10,7 +10,7 @@ from tillwise.operators import documents, pricing
 from tillwise.plans import sinks
 from tillwise.plans.pricing import _catalog_prices, _cross
 from tillwise.schemas import DOCUMENT, DOCUMENT_COLUMNS
-from tillwise.session import checkpoint_root, new_work_dir
+from tillwise.session import checkpoint_root, new_work_dir, reuse
 from tillwise.tables import read_table, table_exists
 
 
@@ -36,7 +36,7 @@ def allocate_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer id of every arriving transaction: known keys share one, new customers get gap-free ids above
     the high-water mark.
     """
-    people = _shoppers(spark, base_dir)
+    people = reuse(_shoppers(spark, base_dir))
     high = documents.high_water_mark(loaded_dimension(spark, base_dir))
     customers = documents.allocate_customer_ids(people, high)
     return documents.ids_per_seq(people, customers).select("seq", "customer_key", "customer_id")
@@ -79,19 +79,21 @@ def build_documents(spark: SparkSession, base_dir: str, work_dir: str,
     The documents are written once to ``work_dir/documents`` before anything
     else reads them, so the allocated ids are fixed even if the dimension
     grows afterwards; the JSON-lines batch is published from that table, and
-    lines left without a CAD price are written to ``work_dir/unpriced_lines``.
+    the documents' lines without a CAD price are written to
+    ``work_dir/unpriced_lines``, each once.
     ``dimension`` overrides the loaded dimension that gives the high-water mark.
     """
     lines = read_table(spark, base_dir, "order_lines")
-    priced = pricing.price_lines(lines, _catalog_prices(spark, base_dir), _cross(spark, base_dir))
+    priced = reuse(pricing.price_lines(lines, _catalog_prices(spark, base_dir), _cross(spark, base_dir)))
     dim = dimension if dimension is not None else loaded_dimension(spark, base_dir)
     high = documents.high_water_mark(dim)
     built = documents.build_documents(priced, read_table(spark, base_dir, "shopper_records"), high)
     built.write.parquet(f"{work_dir}/documents")
     stored = spark.read.parquet(f"{work_dir}/documents")
     sinks.publish_json_lines(stored.select(*DOCUMENT_COLUMNS), publish_location(spark))
-    priced.where(F.col("price_cad").isNull()).select(
-        "seq", "pos", "date", "product_id", "price_inr", "inr_to_cad").write.parquet(f"{work_dir}/unpriced_lines")
+    unpriced = priced.where(F.col("price_cad").isNull()).select(
+        "seq", "pos", "date", "product_id", "price_inr", "inr_to_cad").distinct()
+    unpriced.join(stored, "seq", "left_semi").write.parquet(f"{work_dir}/unpriced_lines")
     return stored
 
 

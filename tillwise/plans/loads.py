@@ -17,7 +17,7 @@ from tillwise.operators import history, marts
 from tillwise.plans import sinks
 from tillwise.schemas import (CUSTOMERS_DIM, DIM_COLUMNS, DOCUMENT, DOCUMENT_COLUMNS, FACT_COLUMNS, LOAD_AUDIT, STAGING,
                               TRANSACTIONS_FACT)
-from tillwise.session import new_work_dir
+from tillwise.session import new_work_dir, reuse
 from tillwise.sources import raw_json
 from tillwise.tables import read_table
 
@@ -100,19 +100,19 @@ def dev_latest_batch_views(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- replay-safe fact appends ------------------------------------------------------
 
 def batch_order(docs: DataFrame) -> DataFrame:
-    """``batch_file, batch_rank``: batches by smallest ``loaded_at``, then name.
+    """``batch_file, batch_rank``: ranks compare like the batches' smallest ``loaded_at``, then their names."""
+    first = docs.groupBy("batch_file").agg(F.min("loaded_at").alias("first_loaded"))
+    return first.select("batch_file", F.struct("first_loaded", "batch_file").alias("batch_rank"))
 
-    One row per batch file; the window runs over that small table.
-    """
-    first = docs.groupBy("batch_file").agg(F.min("loaded_at").alias("_first"))
-    return first.select("batch_file", F.row_number().over(Window.orderBy("_first", "batch_file")).alias("batch_rank"))
 
+def append_new_facts(spark: SparkSession, fact_location: str, docs: DataFrame) -> None:
+    """Append the fact rows of one or more batches whose item key is not yet in the target.
 
-def append_new_facts(spark: SparkSession, fact_location: str, batch_docs: DataFrame) -> None:
-    """Append one batch's fact rows whose item key is not yet in the target."""
-    target = sinks.read_current(spark, fact_location).select("transaction_item_id")
-    rows = marts.transactions_fact(batch_docs)
-    sinks.append_to_table(spark, fact_location, rows.join(target, "transaction_item_id", "left_anti"))
+    Appending several batches at once adds the rows that appending them one by
+    one, in order, would; appending a batch again adds nothing.
+    """
+    present = sinks.read_current(spark, fact_location).select("transaction_item_id")
+    sinks.append_to_table(spark, fact_location, replay_safe_facts(docs).join(present, "transaction_item_id", "left_anti"))
 
 
 def replay_safe_facts(docs: DataFrame) -> DataFrame:
@@ -131,18 +131,32 @@ def replay_safe_facts(docs: DataFrame) -> DataFrame:
 
 def replay_safe_fact_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table after appending every batch in order, skipping item keys already present."""
-    return replay_safe_facts(_docs(spark, base_dir))
+    location = _table_from(spark, new_work_dir(spark, "transactions_fact"), TRANSACTIONS_FACT, None)
+    append_new_facts(spark, location, _docs(spark, base_dir))
+    return sinks.read_current(spark, location)
 
 
 # -- current customers and history -------------------------------------------------
 
-def customer_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all documents into an empty current-customer table and store it."""
-    location = new_work_dir(spark, "current_customers")
-    state = history.merge_current(None, _docs(spark, base_dir))
+def merge_customers(spark: SparkSession, location: str, docs: DataFrame) -> None:
+    """Upsert the customers of ``docs`` into the current-customer table stored at ``location``.
+
+    Changed customers are updated and new ones inserted.  The merged table is a
+    new generation, so readers see the old or the new one, never a mixture.
+    The first merge creates the table.
+    """
+    stored = sinks.read_current(spark, location) if sinks.current_generation(spark, location) else None
     gen = sinks.new_generation(spark, location)
-    state.write.parquet(f"{gen}/data")
+    history.merge_current(stored, docs).write.parquet(f"{gen}/data")
     sinks.mark_ready(spark, gen)
+
+
+def customer_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current-customer table of all earlier runs after merging the latest run's documents into it."""
+    docs, location = _docs(spark, base_dir), new_work_dir(spark, "current_customers")
+    latest = latest_batch(docs)
+    merge_customers(spark, location, docs.join(latest.select("batch_file").distinct(), "batch_file", "left_anti"))
+    merge_customers(spark, location, latest)
     return history.current_table(sinks.read_current(spark, location))
 
 
@@ -331,20 +345,19 @@ def resume_loads(spark: SparkSession, log: LoadLog, lines: DataFrame, stop_befor
     """
     log.reconcile()
     audit = log.audit_rows()
-    pending = pending_files(lines, audit).cache()
     base = int(audit.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0])
     started_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    # One row per pending file, numbered above the largest run id.
-    runs = pending.select("file_name", (F.lit(base) + F.row_number().over(Window.orderBy("file_name"))).alias("run_id"))
-    runs = runs.select(F.col("run_id").cast("bigint"), "file_name",
-                       F.lit(started_at).cast("timestamp").alias("started_at")).cache()
-    if runs.limit(1).count() == 0:
+    # One row per pending file with a run id of its own above all earlier ones, stored so that the ids stay as they are.
+    runs = reuse(pending_files(lines, audit).select(
+        (F.monotonically_increasing_id() + F.lit(base + 1)).alias("run_id"), "file_name",
+        F.lit(started_at).cast("timestamp").alias("started_at")))
+    if runs.isEmpty():
         return spark.createDataFrame([], "file_name string, loaded boolean, rows_loaded bigint")
     sinks.append_to_table(spark, log.audit, runs.select(
         "run_id", "file_name", "started_at", F.lit(None).cast("timestamp").alias("finished_at"),
         F.lit("started").alias("status"), F.lit(None).cast("bigint").alias("rows_loaded")))
 
-    todo = lines.join(pending, "file_name", "left_semi")
+    todo = lines.join(runs, "file_name", "left_semi")
     name = f"attempt-{started_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     attempt = f"{log.attempts}/{name}"
     parsed_path = f"{log.root}/work/{name}_parsed"
@@ -394,18 +407,20 @@ def _committed_appends(spark: SparkSession, archive: str) -> list[str]:
 def archive_batches(docs: DataFrame, archive: str) -> None:
     """Append the documents of batches not yet archived as new JSON-lines files.
 
-    One append writes a new data folder, then a manifest naming its batch
-    files; the manifest's commit marker commits the append.  Batches already
-    in a committed manifest are skipped, and earlier folders are never
-    touched, so replaying an append or rerunning after a stop adds nothing
-    twice.  Rows keep the batches' order of first load.
+    One append writes a new data folder, in which every batch has files of its
+    own, then a manifest naming its batch files; the manifest's commit marker
+    commits the append.  Batches already in a committed manifest are skipped,
+    and earlier folders are never touched, so replaying an append or rerunning
+    after a stop adds nothing twice.  Batches are written in their order of
+    first load, and a large one is spread over several tasks.
     """
     spark = docs.sparkSession
     name = f"append-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     fresh = docs.join(archived_batches(spark, archive), "batch_file", "left_anti")
     batches = fresh.select("batch_file").distinct()
     rows = fresh.join(batch_order(docs), "batch_file").repartitionByRange("batch_rank", "id")
-    sinks.write_json_lines(rows.select(*DOCUMENT_COLUMNS), f"{archive}/data/{name}", mode="errorifexists")
+    sinks.write_json_lines(rows.select(*DOCUMENT_COLUMNS, "batch_file"), f"{archive}/data/{name}",
+                           mode="errorifexists", folder_per=["batch_file"])
     batches.write.parquet(f"{archive}/manifest/{name}")
 
 
@@ -413,7 +428,8 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     names = _committed_appends(spark, archive)
     if not names:
         return spark.createDataFrame([], DOCUMENT)
-    return spark.read.schema(DOCUMENT).json([f"{archive}/data/{n}" for n in names]).select(*DOCUMENT_COLUMNS)
+    reader = spark.read.schema(DOCUMENT).option("mode", "FAILFAST").option("recursiveFileLookup", True)
+    return reader.json([f"{archive}/data/{n}" for n in names]).select(*DOCUMENT_COLUMNS)
 
 
 def archive_batches_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,9 +110,12 @@ def read_current(spark: SparkSession, location: str, fmt: str = "parquet",
     return reader.format(fmt).load(f"{gen}/data")
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "append") -> None:
-    """UTF-8 JSON lines, non-ASCII unescaped, null fields written as null."""
-    (df.write.mode(mode).option("ignoreNullFields", False).option("encoding", "UTF-8")
+def write_json_lines(df: DataFrame, path: str, mode: str = "append", folder_per: list[str] | None = None) -> None:
+    """UTF-8 JSON lines, non-ASCII unescaped, null fields written as null.
+
+    The columns of ``folder_per`` name the folders of the files instead of being written in them.
+    """
+    (df.write.mode(mode).partitionBy(*folder_per or []).option("ignoreNullFields", False).option("encoding", "UTF-8")
        .option("compression", "none").json(path))
 
 
