@@ -418,7 +418,9 @@ def archive_batches(docs: DataFrame, archive: str) -> None:
     name = f"append-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     fresh = docs.join(archived_batches(spark, archive), "batch_file", "left_anti")
     batches = fresh.select("batch_file").distinct()
-    rows = fresh.join(batch_order(docs), "batch_file").repartitionByRange("batch_rank", "id")
+    # With a stated number, few rows in many batches aren't put together into one task, which would open every file.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = fresh.join(batch_order(docs), "batch_file").repartitionByRange(tasks, "batch_rank", "id")
     sinks.write_json_lines(rows.select(*DOCUMENT_COLUMNS, "batch_file"), f"{archive}/data/{name}",
                            mode="errorifexists", folder_per=["batch_file"])
     batches.write.parquet(f"{archive}/manifest/{name}")
