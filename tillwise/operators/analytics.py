@@ -8,13 +8,14 @@ and only the small aggregated tables are joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import month_key, parse_date_key
+from tillwise.functions.dates import date_key_after, day_span, iso_date, month_key, parse_date_key
 from tillwise.functions.money import basket_total, decimal_sum
 from tillwise.operators.marts import customer_fields
 from tillwise.operators.joins import lookup_join
+from tillwise.operators.ordering import sum_before
 from tillwise.schemas import TOTAL_PRICE
 from tillwise.session import reuse
 
@@ -180,3 +181,56 @@ def product_daily_units(fact: DataFrame) -> DataFrame:
     return per_doc.groupBy("transaction_date", "product_id").agg(
         F.sum("_u").cast("bigint").alias("units"), F.count(F.lit(1)).alias("transactions"),
         decimal_sum("_r").alias("revenue"))
+
+
+SCORES = 5  # customers are scored from 1 to this
+
+
+def customer_scores(lifetime: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of every customer with a dated purchase, each scored from 1 (worst) to 5.
+
+    A score is one more than the fifths of all customers that are strictly
+    worse.  So it only takes the four values at which each score begins, found
+    from one row per distinct value; equal values always score alike.
+    """
+    dated = lifetime.where(F.col("last_date").isNotNull())
+    latest = F.lit(dated.agg(F.max("last_date")).first()[0]).cast("date")
+    rows = reuse(dated.select(
+        "customer_id", day_span("last_date", latest).cast("int").alias("recency_days"),
+        F.col("transactions").alias("frequency"), F.col("spend").alias("monetary")))
+    customers = rows.count()
+
+    def score(better: Column) -> Column:
+        values = sum_before(rows.groupBy(better.alias("v")).agg(F.count(F.lit(1)).alias("n")), "v", "n", "worse")
+        starts = values.agg(*[F.min(F.when(F.col("worse") * SCORES >= k * customers, F.col("v"))).alias(f"s{k}")
+                              for k in range(1, SCORES)]).first()
+        reached = [F.when(better >= F.lit(start), 1).otherwise(0) for start in starts if start is not None]
+        return sum(reached, F.lit(1)).cast("int")
+
+    return rows.select("*", score(-F.col("recency_days")).alias("r_score"), score(F.col("frequency")).alias("f_score"),
+                       score(F.col("monetary")).alias("m_score"))
+
+
+def date_dimension(spark: SparkSession, start: str, end: str, distinct_docs: DataFrame) -> DataFrame:
+    """One row per day from ``start`` to ``end`` (ISO dates) with its texts, its offset and its number of purchases."""
+    purchases = distinct_docs.groupBy(F.col("date").alias("date_key")).agg(F.count(F.lit(1)).alias("transactions"))
+    first, last = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(0), day_span(first, last))).alias("day_offset"))
+    keyed = days.select("day_offset", date_key_after(first, "day_offset").alias("date_key"))
+    return keyed.join(purchases, "date_key", "left").select(
+        "date_key", iso_date("date_key").alias("iso_date"), "day_offset",
+        F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"))
+
+
+def sales_report(fact: DataFrame, customers: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Every fact row with its customer's current details and its product's catalog attributes.
+
+    ``customers`` has one row per customer id and ``attributes`` one per product,
+    so no sale is multiplied.
+    """
+    people = customers.select(F.col("customer_id").alias("_cid"), "first_name", "last_name", "email", "address")
+    joined = fact.join(people, fact["customer_id"] == people["_cid"], "left")
+    joined = lookup_join(joined, attributes.withColumnRenamed("product_id", "_pid"), F.col("product_id") == F.col("_pid"))
+    return joined.select(
+        "transaction_item_id", "transaction_id", parse_date_key("transaction_date").alias("day"), "store_id", "customer_id",
+        "first_name", "last_name", "email", "address", "product_id", "product_brand", "gender", "primary_color", "item_price")

@@ -6,7 +6,9 @@ already distinct rows, so hot keys are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import contacts
@@ -143,3 +145,33 @@ def attribute_conflicts(dim_rows: DataFrame) -> DataFrame:
     names = F.array(*[F.when(~F.col(f"_lo_{a}").eqNullSafe(F.col(f"_hi_{a}")), F.lit(a)) for a in DIM_ATTRIBUTES])
     return agg.where(F.col("attribute_sets") > 1).select(
         "customer_id", "attribute_sets", F.filter(names, lambda x: x.isNotNull()).alias("differing"))
+
+
+def mart_tests(fact: DataFrame, dim: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``test, checked, failures, passed`` for six tests of the loaded marts.
+
+    Rows are counted per key before keys are compared, so a hot customer or
+    product is one row by then.
+    """
+    def result(test: str, counts: DataFrame, fails: Column | str) -> DataFrame:
+        n = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        return (counts.agg(n("n").alias("checked"), n(F.when(fails, F.col("n"))).alias("failures"))
+                .select(F.lit(test).alias("test"), "checked", "failures", (F.col("failures") == 0).alias("passed")))
+
+    def unknown(column: str, known: DataFrame, key: str) -> tuple[DataFrame, Column]:
+        listed = known.select(F.col(key).alias("_key")).distinct()
+        counts = fact.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        return counts.join(listed, counts[column] == listed["_key"], "left"), F.col("_key").isNull()
+
+    repeated = F.col("n") > 1
+    per_date = fact.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("n"))
+    prices = fact.groupBy(F.col("item_price").isNull().alias("missing")).agg(F.count(F.lit(1)).alias("n"))
+    results = [
+        result("fact_key_unique", fact.groupBy("transaction_item_id").agg(F.count(F.lit(1)).alias("n")), repeated),
+        result("fact_customer_known", *unknown("customer_id", dim, "customer_id")),
+        result("fact_product_known", *unknown("product_id", catalog, "product_id")),
+        result("fact_date_valid", per_date, ~is_valid_date_key("transaction_date")),
+        result("fact_price_filled", prices, F.col("missing")),
+        result("dim_customer_unique", dim.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")), repeated),
+    ]
+    return reduce(DataFrame.unionByName, results)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import analytics, marts, runs
+from tillwise.operators import analytics, history, marts, runs
+from tillwise.plans.pricing import TRANSACTION_PERIOD
 from tillwise.sources import catalog
 from tillwise.tables import read_table
 
@@ -84,6 +85,22 @@ def product_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.product_pair_counts(marts.distinct_documents(_docs(spark, base_dir), ["items"]))
 
 
+def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and spend."""
+    return analytics.customer_scores(analytics.customer_lifetime_value(_measures(spark, base_dir)))
+
+
+def date_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The calendar of the transaction period, with each day's number of purchases."""
+    return analytics.date_dimension(spark, *TRANSACTION_PERIOD, marts.distinct_documents(_docs(spark, base_dir), ["date"]))
+
+
+def sales_report_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The line-item facts with current customer details and catalog attributes, one row per sale."""
+    customers = history.current_table(history.current_state(_docs(spark, base_dir)))
+    return analytics.sales_report(_fact(spark, base_dir), customers, _attributes(spark, base_dir))
+
+
 def product_daily_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units, transactions and revenue per product and day."""
     return analytics.product_daily_units(_fact(spark, base_dir))

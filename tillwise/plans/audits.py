@@ -87,3 +87,11 @@ def dim_replayed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer ids with several dimension rows and the attributes that differ."""
     return audits.attribute_conflicts(marts.customers_dim(_docs(spark, base_dir)))
+
+
+def mart_test_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append every batch's fact rows without a key, as the daily load does, and test the loaded marts."""
+    location = new_work_dir(spark, "transactions_fact")
+    sinks.replace_table(spark, location, marts.fact_rows(_docs(spark, base_dir).dropDuplicates(["batch_file", "id"])))
+    return audits.mart_tests(sinks.read_current(spark, location), read_table(spark, base_dir, "loaded_customers_dim"),
+                             read_table(spark, base_dir, "product_catalog"))

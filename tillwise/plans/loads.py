@@ -146,9 +146,7 @@ def merge_customers(spark: SparkSession, location: str, docs: DataFrame) -> None
     The first merge creates the table.
     """
     stored = sinks.read_current(spark, location) if sinks.current_generation(spark, location) else None
-    gen = sinks.new_generation(spark, location)
-    history.merge_current(stored, docs).write.parquet(f"{gen}/data")
-    sinks.mark_ready(spark, gen)
+    sinks.replace_table(spark, location, history.merge_current(stored, docs))
 
 
 def customer_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,6 +158,23 @@ def customer_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.current_table(sinks.read_current(spark, location))
 
 
+def merge_details(spark: SparkSession, location: str, incoming: DataFrame) -> None:
+    """Merge the customer details of ``incoming`` into the stored table, by customer id.
+
+    The new table's ``action`` says what became of each customer: insert,
+    update, unchanged, or kept where nothing came in.
+    """
+    sinks.replace_table(spark, location, history.merge_details(sinks.read_current(spark, location), incoming))
+
+
+def merge_into_loaded_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded customers, one row each, after merging the latest details from the purchase documents."""
+    location = new_work_dir(spark, "customers")
+    sinks.replace_table(spark, location, history.one_per_customer(read_table(spark, base_dir, "loaded_customers_dim")))
+    merge_details(spark, location, history.current_table(history.current_state(_docs(spark, base_dir))))
+    return sinks.read_current(spark, location)
+
+
 def customer_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versioned history of each customer's attributes, a new version at every change."""
     return history.customer_history(_docs(spark, base_dir))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import is_valid_date_key, parse_date_key
-from tillwise.functions.money import decimal_sum
+from tillwise.functions.dates import is_valid_date_key, parse_date_key, rate_file_date
+from tillwise.functions.money import decimal_sum, round_cents
 from tillwise.operators import marts, pricing
 from tillwise.operators.joins import lookup_join
+from tillwise.plans import sinks
 from tillwise.sources import catalog, rates
 from tillwise.session import new_work_dir
 from tillwise.tables import read_table
@@ -106,3 +107,44 @@ def daily_revenue_eur(spark: SparkSession, base_dir: str) -> DataFrame:
     joined = lookup_join(daily, cad, "day", "left")
     eur = F.when((F.col("cad") != 0), F.col("revenue_cad").cast("double") / F.col("cad"))
     return joined.select("day", "revenue_cad", "cad", eur.alias("revenue_eur"))
+
+
+def price_waiting_lines(spark: SparkSession, location: str, rates: DataFrame) -> None:
+    """Price the stored lines that wait for their day's rate; all other lines stay as they are.
+
+    ``rates`` has one row per day with a usable rate: ``rate_date, inr_to_cad,
+    rate_fetched_at``.  Lines keep the fetch time of the rate that priced them.
+    Running it again changes nothing.
+    """
+    stored = sinks.read_current(spark, location).withColumn("_day", parse_date_key("date"))
+    days = rates.select(F.col("rate_date").alias("_day"), "inr_to_cad", F.col("rate_fetched_at").alias("_fetched"))
+    waits = F.col("price_cad").isNull() & F.col("price_inr").isNotNull() & F.col("inr_to_cad").isNotNull()
+    priced = lookup_join(stored, days, "_day").select(
+        *[F.col(c) for c in ("seq", "pos", "date", "product_id", "arrived_at", "price_inr")],
+        F.when(waits, F.col("_fetched")).otherwise(F.col("rate_fetched_at")).alias("rate_fetched_at"),
+        F.when(waits, round_cents(F.col("price_inr") * F.col("inr_to_cad"))).otherwise(F.col("price_cad")).alias("price_cad"))
+    sinks.replace_table(spark, location, priced)
+
+
+def price_on_arrival(spark: SparkSession, base_dir: str, location: str, rates: DataFrame) -> None:
+    """Store every delivered order line, priced if its day's rate was there when its transaction arrived."""
+    arrivals = read_table(spark, base_dir, "order_runs").groupBy("seq").agg(F.min("loaded_at").alias("arrived_at"))
+    lines = distinct_order_lines(spark, base_dir).select("seq", "pos", "date", "product_id").join(arrivals, "seq")
+    lines = pricing.price_lines(lines, _catalog_prices(spark, base_dir), _cross(spark, base_dir))
+    days = rates.select(F.col("rate_date").alias("_day"), "rate_fetched_at")
+    in_time = F.col("rate_fetched_at") <= F.col("arrived_at")
+    sinks.replace_table(spark, location, lookup_join(lines.withColumn("_day", parse_date_key("date")), days, "_day").select(
+        "seq", "pos", "date", "product_id", "arrived_at", "price_inr",
+        F.when(in_time, F.col("rate_fetched_at")).alias("rate_fetched_at"), F.when(in_time, F.col("price_cad")).alias("price_cad")))
+
+
+def late_rate_repricing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order lines whose day's rate came only after them, priced once it had."""
+    fetched = read_table(spark, base_dir, "fx_rates").groupBy(rate_file_date("file_name").alias("rate_date")).agg(
+        F.min("fetched_at").alias("rate_fetched_at"))
+    rates = _cross(spark, base_dir).where("usable").join(fetched, "rate_date")
+    location = new_work_dir(spark, "priced_lines")
+    price_on_arrival(spark, base_dir, location, rates)
+    price_waiting_lines(spark, location, rates)
+    return sinks.read_current(spark, location).where("price_cad IS NOT NULL AND rate_fetched_at > arrived_at").select(
+        "seq", "pos", "date", "product_id", "arrived_at", "rate_fetched_at", "price_cad")

@@ -92,6 +92,16 @@ def reset_table(spark: SparkSession, location: str, schema: T.StructType) -> str
     return gen
 
 
+def replace_table(spark: SparkSession, location: str, df: DataFrame) -> None:
+    """Make ``df`` the table at ``location``; readers see the old table or the new one, never a mixture.
+
+    ``df`` may read the old table.
+    """
+    gen = new_generation(spark, location)
+    df.write.parquet(f"{gen}/data")
+    mark_ready(spark, gen)
+
+
 def append_to_table(spark: SparkSession, location: str, df: DataFrame) -> None:
     gen = current_generation(spark, location)
     if gen is None:

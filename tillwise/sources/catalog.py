@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import parse_decimal_text, strip_quotes
@@ -54,3 +54,55 @@ def catalog_attributes(clean: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("product_brand"), F.col("gender"))).alias("_bg"),
     ).select("product_id", "primary_color",
              F.col("_bg.product_brand").alias("product_brand"), F.col("_bg.gender").alias("gender"))
+
+
+#: A comma and the field after it, which may be quoted with quotes inside doubled.
+CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of one CSV record as an array of strings, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), F.lit(1))
+    return F.transform(fields, lambda f: F.when(f.startswith('"') & (F.length(f) > 1), F.replace(
+        F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
+def delivered_products(records: DataFrame) -> DataFrame:
+    """``file_name, product_id, price, primary_color`` for every product that a catalog delivery lists.
+
+    ``records`` has ``file_name, record_no, record``; record 1 is the header, and
+    columns go by its names.  A product listed repeatedly has its smallest price
+    and colour.
+    """
+    fields = records.select("file_name", "record_no", csv_fields(F.col("record")).alias("fields"))
+    headers = fields.where("record_no = 1").groupBy("file_name").agg(F.min("fields").alias("names"))
+    value = lambda name: F.coalesce(F.get("fields", F.array_position("names", name).cast("int") - 1), F.lit(""))
+    source = {column: name for name, column in CSV_HEADER.items()}
+    colour = value(source["primary_color"])
+    return (fields.where("record_no > 1").join(headers, "file_name")
+            .select("file_name", value(source["product_id"]).alias("product_id"),
+                    parse_decimal_text(strip_quotes(value(source["price_inr"]))).alias("price"),
+                    F.when(colour == "", MISSING_COLOUR).otherwise(colour).alias("primary_color"))
+            .where("product_id != ''")
+            .groupBy("file_name", "product_id").agg(F.min("price").alias("price"), F.min("primary_color").alias("primary_color")))
+
+
+def catalog_history(records: DataFrame) -> DataFrame:
+    """Versions of every product of every feed: from the delivery that lists it with new values to the first that doesn't.
+
+    Files are named ``catalog/FEED/YYYY-MM-DD.csv``.
+    """
+    part = lambda group: F.regexp_extract("file_name", r"([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", group)
+    in_feed = Window.partitionBy("feed").orderBy("day")
+    deliveries = (records.select("file_name").distinct()
+                  .select("file_name", part(1).alias("feed"), F.to_date(part(2)).alias("day"))
+                  .select("*", F.row_number().over(in_feed).alias("nth"), F.lead("day").over(in_feed).alias("next_day")))
+    of_product = Window.partitionBy("feed", "product_id").orderBy("nth")
+    values = F.struct("price", "primary_color")
+    follows = (F.lag("nth").over(of_product) == F.col("nth") - 1) & F.lag(values).over(of_product).eqNullSafe(values)
+    listed = (delivered_products(records).join(deliveries, "file_name")
+              .withColumn("starts", F.when(follows, 0).otherwise(1)).withColumn("version", F.sum("starts").over(of_product)))
+    return (listed.groupBy("feed", "product_id", "version")
+            .agg(F.min("day").alias("valid_from"), F.max_by("next_day", "nth").alias("valid_to"),
+                 F.first("price").alias("price"), F.first("primary_color").alias("primary_color"))
+            .select("feed", "product_id", "valid_from", "valid_to", "price", "primary_color"))

@@ -44,3 +44,15 @@ def cross_rates(snapshots: DataFrame) -> DataFrame:
         ratio.alias("inr_to_cad"),
         ratio.isNotNull().alias("usable"),
     )
+
+
+def currency_rates(documents: DataFrame) -> DataFrame:
+    """``rate_date, currency, per_eur, to_cad`` for every currency that a day's rate document lists.
+
+    ``to_cad`` goes through the euro; it is null where the document has no rate
+    for either currency.
+    """
+    listed = documents.select(rate_file_date("file_name").alias("rate_date"), F.try_element_at("rates", F.lit("cad")).alias("cad"),
+                              F.explode("rates").alias("currency", "per_eur"))
+    return listed.select("rate_date", "currency", "per_eur",
+                         F.when(F.col("per_eur") != 0, F.col("cad") / F.col("per_eur")).alias("to_cad"))

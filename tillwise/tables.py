@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = (
     "purchase_docs", "batch_lines", "product_catalog", "fx_rates", "order_lines",
-    "shopper_records", "loaded_customers_dim", "load_audit",
+    "shopper_records", "loaded_customers_dim", "load_audit", "order_runs", "catalog_files",
 )
 
 
