@@ -112,9 +112,23 @@ def test_daily_batches_reject_whole_files(spark):
     loads.start_warehouse(spark, warehouse, dim)
     fact = loads.run_batches(spark, warehouse, lines)
     assert sorted(r.transaction_item_id for r in fact.collect()) == ["a-1", "a-1", "b-1"]
-    marks = {r.file_name: (r.loaded, r.max_customer_id) for r in sinks.read_current(spark, warehouse.marks).collect()}
+    marks = {r.file_name: (r.loaded, r.max_id_after) for r in warehouse.rows(spark, "load_marks").collect()}
     assert marks == {"f1": (True, 12), "f2": (False, 12), "f3": (False, 12), "f4": (True, 14)}
-    assert sinks.read_current(spark, warehouse.dimension).count() == 4
+    assert warehouse.rows(spark, "customers_dim").count() == 4
+    # Loaded files are passed over when they come again; the next file starts from the marks they left.
+    assert loads.run_batches(spark, warehouse, lines).count() == 3
+    later = spark.createDataFrame([("f5", 1, line("z", 12)), ("f6", 1, line("y", 99))], lines.schema)
+    assert loads.run_batch_file(spark, warehouse, later, "f5").count() == 4
+    last = warehouse.rows(spark, "load_marks").where("file_name = 'f5'").first()
+    assert (last.documents, last.dim_rows, last.fact_rows, last.max_id_before, last.max_id_after) == (1, 1, 1, 14, 14)
+
+
+def test_a_load_that_stops_halfway_changes_nothing(spark):
+    warehouse = loads.Warehouse(new_work_dir(spark, "warehouse-stop"))
+    loads.start_warehouse(spark, warehouse, None)
+    load = sinks.new_generation(spark, warehouse.loads)
+    spark.createDataFrame([(1, "x", "y", None, None, None, None, None)], CUSTOMERS_DIM).write.parquet(f"{load}/customers_dim")
+    assert warehouse.rows(spark, "customers_dim").count() == 0
 
 
 def test_resume_after_a_stop_loads_nothing_twice(spark, odd_dir):
@@ -173,7 +187,7 @@ def test_one_day_end_to_end(spark, small_dir):
     built = doc_jobs.build_transactions(spark, small_dir)
     expected = marts.fact_rows(built.withColumn("loaded_at", F.current_timestamp()))
     assert _same(fact.select(*FACT_COLUMNS), expected.select(*FACT_COLUMNS))
-    marks = sinks.read_current(spark, warehouse.marks).agg(F.max("max_customer_id")).first()[0]
+    marks = warehouse.rows(spark, "load_marks").agg(F.max("max_id_after")).first()[0]
     assert marks == built.agg(F.max("customer.id")).first()[0]
 
 

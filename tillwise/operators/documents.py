@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import contacts
 from tillwise.functions.money import store_id_for
+from tillwise.operators.ordering import sum_before
 from tillwise.session import reuse
 
 SHOPPER_ATTRIBUTES = ["name", "address", "phone", "card_number"]
@@ -162,8 +163,27 @@ def build_documents(priced_lines: DataFrame, shoppers: DataFrame, high_water: in
     whose ``seq`` has no shopper row are dropped.
     """
     people = reuse(distinct_shoppers(shoppers))
-    customers = allocate_customer_ids(people, high_water)
-    per_seq = ids_per_seq(people, customers)
+    return nested_documents(priced_lines, ids_per_seq(people, allocate_customer_ids(people, high_water)))
+
+
+def customers_by_run(shoppers: DataFrame, high_water: int) -> DataFrame:
+    """Customers numbered above the high-water mark run by run, each in the first run that had it.
+
+    ``shoppers`` has a ``run_date`` besides the columns of ``distinct_shoppers``.
+    Within a run, customers are numbered by their smallest ``seq`` in it.
+    Returns the columns of ``allocate_customer_ids`` and ``first_run``.
+    """
+    arrival, attrs = F.struct("run_date", "seq"), F.struct(*SHOPPER_ATTRIBUTES)
+    keyed = (shoppers.where(F.col("customer_key").isNotNull()).groupBy("customer_key")
+             .agg(F.min(arrival).alias("first"), F.min_by(attrs, arrival).alias("_a")))
+    unkeyed = shoppers.where(F.col("customer_key").isNull()).select("customer_key", arrival.alias("first"), attrs.alias("_a"))
+    numbered = sum_before(keyed.unionByName(unkeyed).withColumn("one", F.lit(1)), "first", "one", "before")
+    return reuse(numbered.select("customer_key", F.col("first.run_date").alias("first_run"), F.col("first.seq").alias("first_seq"),
+                                 (F.col("before") + F.lit(high_water + 1)).alias("customer_id"), "_a.*"))
+
+
+def nested_documents(priced_lines: DataFrame, per_seq: DataFrame) -> DataFrame:
+    """One document for every row of ``per_seq``, which is as ``ids_per_seq`` returns it."""
     line = F.struct(F.col("pos").cast("int").alias("pos"), F.col("product_id"), F.col("price_cad").alias("price"),
                     F.col("date"), F.col("customer_key"))
     baskets = priced_lines.groupBy("seq").agg(F.array_sort(F.collect_set(line)).alias("_l")).select(

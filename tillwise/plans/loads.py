@@ -9,11 +9,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import run_date
 from tillwise.operators import history, marts
+from tillwise.operators.ordering import max_before
 from tillwise.plans import sinks
 from tillwise.schemas import (CUSTOMERS_DIM, DIM_COLUMNS, DOCUMENT, DOCUMENT_COLUMNS, FACT_COLUMNS, LOAD_AUDIT, STAGING,
                               TRANSACTIONS_FACT)
@@ -182,83 +183,87 @@ def customer_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- daily ELT batch -----------------------------------------------------------------
 
-class Warehouse:
-    """Folders of the staging table, the two marts and the run log of one target."""
-
-    def __init__(self, root: str, schema: str = PROD_SCHEMA):
-        self.root = root.rstrip("/")
-        self.schema = schema
+MARKS = ("file_name string, loaded boolean, documents bigint, dim_rows bigint, fact_rows bigint, "
+         "max_id_before bigint, max_id_after bigint")
 
-    def path(self, name: str) -> str:
-        return sinks.table_path(self.root, self.schema, name)
 
-    @property
-    def staging(self) -> str:
-        return self.path("staging_raw_data")
+class Warehouse:
+    """The customer dimension, the fact table and the load marks of one target.
 
-    @property
-    def dimension(self) -> str:
-        return self.path("customers_dim")
+    Every load writes its rows of all three tables to one folder, which counts
+    once it is marked ready.  So a load that stops halfway changes nothing, and
+    can run again.
+    """
 
-    @property
-    def fact(self) -> str:
-        return self.path("transactions_fact")
+    TABLES = {"customers_dim": CUSTOMERS_DIM, "transactions_fact": TRANSACTIONS_FACT, "load_marks": MARKS}
 
-    @property
-    def marks(self) -> str:
-        return self.path("load_marks")
+    def __init__(self, root: str, schema: str = PROD_SCHEMA):
+        self.staging = sinks.table_path(root, schema, "staging_raw_data")
+        self.loads = sinks.table_path(root, schema, "loads")
 
+    def rows(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows that all finished loads appended to ``table``."""
+        folders = [f"{self.loads}/{load}/{table}" for load in sinks.generations(spark, self.loads)]
+        return spark.read.schema(self.TABLES[table]).parquet(*folders)
 
-MARKS_SCHEMA = "file_name string, batch_no int, loaded boolean, documents bigint, max_customer_id bigint"
+    def append(self, spark: SparkSession, **tables: DataFrame) -> None:
+        """Append rows to all three tables at once."""
+        load = sinks.new_generation(spark, self.loads)
+        for name, rows in tables.items():
+            rows.write.parquet(f"{load}/{name}")
+        sinks.mark_ready(spark, load)
 
 
 def start_warehouse(spark: SparkSession, warehouse: Warehouse, dimension: DataFrame | None) -> None:
-    """Create the marts, the dimension starting from ``dimension`` when given."""
-    _table_from(spark, warehouse.dimension, CUSTOMERS_DIM, dimension)
-    sinks.reset_table(spark, warehouse.fact, TRANSACTIONS_FACT)
-    sinks.reset_table(spark, warehouse.marks, spark.createDataFrame([], MARKS_SCHEMA).schema)
+    """Create the tables of a new warehouse, the dimension starting from ``dimension`` when given."""
+    tables = {name: spark.createDataFrame([], schema) for name, schema in Warehouse.TABLES.items()}
+    if dimension is not None:
+        tables["customers_dim"] = dimension.select(*DIM_COLUMNS)
+    warehouse.append(spark, **tables)
 
 
 def run_batches(spark: SparkSession, warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Load raw batch files and append their marts rows; returns the fact rows appended.
+    """Load raw batch files and append their marts rows; returns the warehouse's fact rows.
 
     Each distinct ``file_name`` is one daily batch, taken in name order.  The
     staging table is reset, then each file loads all-or-nothing; a batch whose
     documents have a null id or repeat an id of the same batch is rejected as a
     whole.  For every accepted batch its distinct dimension tuples and its fact
-    rows are appended, and the customer-id high-water mark after the batch is
-    recorded.  All batches are processed by the same few jobs, so a backfill of
-    many days costs no more jobs than a single day.
+    rows are appended, and the customer-id high-water marks before and after the
+    batch are recorded.  A file that an earlier run loaded is passed over.  All
+    batches are processed by the same few jobs, so a backfill of many days costs
+    no more jobs than a single day.
     """
     from tillwise.plans.sources import load_into_staging
 
-    start_mark = int(sinks.read_current(spark, warehouse.dimension)
-                     .agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0])
-    loaded = load_into_staging(spark, lines, warehouse.staging, reset=True)
+    start = F.lit(int(warehouse.rows(spark, "customers_dim").agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0]))
+    done = warehouse.rows(spark, "load_marks").where("loaded").select("file_name")
+    loaded = load_into_staging(spark, lines.join(done, "file_name", "left_anti"), warehouse.staging, reset=True)
     staged = loaded.staging
     id_check = staged.groupBy("file_name", "id").agg(F.count(F.lit(1)).alias("_n"))
     bad_batches = (id_check.where(F.col("id").isNull() | (F.col("_n") > 1))
                    .select("file_name").distinct())
     accepted = staged.join(bad_batches, "file_name", "left_anti")
-
     tuples = marts.dimension_rows(accepted, carry=["file_name"]).distinct()
-    new_dim = tuples.select(*DIM_COLUMNS)
-    sinks.append_to_table(spark, warehouse.dimension, new_dim)
-    sinks.append_to_table(spark, warehouse.fact, marts.fact_rows(accepted))
-
-    files = loaded.report.select("file_name", "documents", "loadable")
-    per_file_max = tuples.groupBy("file_name").agg(F.max("customer_id").alias("_max"))
-    marks = (files.join(bad_batches.withColumn("_bad", F.lit(True)), "file_name", "left")
-             .join(per_file_max, "file_name", "left")
-             .withColumn("loaded", F.col("loadable") & F.col("_bad").isNull())
-             .withColumn("batch_no", F.row_number().over(Window.orderBy("file_name")).cast("int")))
-    running = F.max(F.when(F.col("loaded"), F.col("_max"))).over(
-        Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0))
-    marks = marks.select("file_name", "batch_no", "loaded",
-                         F.when(F.col("loaded"), F.col("documents")).otherwise(F.lit(0)).cast("bigint").alias("documents"),
-                         F.greatest(F.coalesce(running, F.lit(start_mark)), F.lit(start_mark)).cast("bigint").alias("max_customer_id"))
-    sinks.append_to_table(spark, warehouse.marks, marks)
-    return sinks.read_current(spark, warehouse.fact)
+
+    # One row for each file; those that were rejected have no documents among the accepted ones.
+    documents = accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("documents"),
+                                                  F.sum(F.coalesce(F.array_size("items"), F.lit(0))).alias("fact_rows"))
+    customers = tuples.groupBy("file_name").agg(F.count(F.lit(1)).alias("dim_rows"), F.max("customer_id").alias("_max"))
+    files = (loaded.report.select("file_name", "loadable").join(bad_batches.withColumn("_bad", F.lit(True)), "file_name", "left")
+             .join(documents, "file_name", "left").join(customers, "file_name", "left"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    marks = max_before(files, "file_name", "_max", "_before").select(
+        "file_name", (F.col("loadable") & F.col("_bad").isNull()).alias("loaded"), *map(count, ("documents", "dim_rows", "fact_rows")),
+        F.greatest("_before", start).cast("bigint").alias("max_id_before"),
+        F.greatest("_before", "_max", start).cast("bigint").alias("max_id_after"))
+    warehouse.append(spark, customers_dim=tuples.select(*DIM_COLUMNS), transactions_fact=marts.fact_rows(accepted), load_marks=marks)
+    return warehouse.rows(spark, "transactions_fact")
+
+
+def run_batch_file(spark: SparkSession, warehouse: Warehouse, lines: DataFrame, file_name: str) -> DataFrame:
+    """The daily run for one newly landed batch file."""
+    return run_batches(spark, warehouse, lines.where(F.col("file_name") == file_name))
 
 
 def run_elt_day(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> DataFrame:
@@ -269,20 +274,40 @@ def run_elt_day(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> Dat
     (``start_warehouse``); its dimension supplies the high-water mark.  The day
     loads as a whole or not at all, however many part files it was written in.
     """
-    from tillwise.plans.documents import build_documents, publish_location
+    from tillwise.plans.documents import build_documents, publish
 
-    build_documents(spark, base_dir, new_work_dir(spark, "build"),
-                    dimension=sinks.read_current(spark, warehouse.dimension))
-    published = sinks.current_generation(spark, publish_location(spark))
-    lines = raw_json.read_published_batch(spark, f"{published}/data")
-    return run_batches(spark, warehouse, lines)
+    published = publish(build_documents(spark, base_dir, new_work_dir(spark, "build"),
+                                        dimension=warehouse.rows(spark, "customers_dim")))
+    return run_batches(spark, warehouse, raw_json.read_published_batch(spark, f"{published}/data"))
 
 
-def daily_elt_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load every raw batch file as a daily batch and append both marts; returns the fact rows appended."""
+def _loaded_warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
+    """A new warehouse that starts from the loaded dimension."""
     warehouse = Warehouse(new_work_dir(spark, "warehouse"))
     start_warehouse(spark, warehouse, read_table(spark, base_dir, "loaded_customers_dim"))
-    return run_batches(spark, warehouse, read_table(spark, base_dir, "batch_lines"))
+    return warehouse
+
+
+def daily_elt_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every raw batch file as a daily batch and append both marts; returns the fact rows appended."""
+    return run_batches(spark, _loaded_warehouse(spark, base_dir), read_table(spark, base_dir, "batch_lines"))
+
+
+def daily_batch_single_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each batch file's daily run loaded, and the customer-id marks before and after it.
+
+    The newest file runs by itself against the warehouse that the earlier ones, loaded together, left.
+    """
+    warehouse, lines = _loaded_warehouse(spark, base_dir), read_table(spark, base_dir, "batch_lines")
+    newest = lines.agg(F.max("file_name")).first()[0]
+    run_batches(spark, warehouse, lines.where(F.col("file_name") < newest))
+    run_batch_file(spark, warehouse, lines, newest)
+    return warehouse.rows(spark, "load_marks")
+
+
+def elt_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fresh warehouse started from the loaded dimension, then one daily run."""
+    return run_elt_day(spark, base_dir, _loaded_warehouse(spark, base_dir))
 
 
 # -- resumable loads --------------------------------------------------------------------
@@ -454,10 +479,3 @@ def archive_batches_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
     archive = new_work_dir(spark, "archive")
     archive_batches(_docs(spark, base_dir), archive)
     return read_archive(spark, archive)
-
-
-def elt_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A fresh warehouse started from the loaded dimension, then one daily run."""
-    warehouse = Warehouse(new_work_dir(spark, "warehouse"))
-    start_warehouse(spark, warehouse, read_table(spark, base_dir, "loaded_customers_dim"))
-    return run_elt_day(spark, base_dir, warehouse)
