@@ -75,3 +75,13 @@ def test_captures_see_the_lists_of_their_time(spark):
     got = {r.capture_id: r for r in filter_urls(captures, changes).collect()}
     assert [got[i].lists for i in range(len(cases))] == [lists for *_, lists in cases]
     assert all(r.blocked == (r.lists is not None) for r in got.values())
+
+
+def test_entries_are_read_like_urls(spark):
+    day = dt.datetime(2024, 1, 1)
+    entries = ["slash.example/de/2137/", "Dot.example./a", "double.example//a//b", "host.example/"]
+    urls = ["http://slash.example/de/2137/", "http://slash.example/de/2137", "http://dot.example/a/x", "http://double.example/a/b",
+            "http://www.host.example", "http://slash.example/de/21", "http://double.example/a"]
+    changes = spark.createDataFrame([("bad", entry, day, True) for entry in entries], "list string, entry string, changed_at timestamp, listed boolean")
+    captures = spark.createDataFrame([(i, url, day) for i, url in enumerate(urls)], "capture_id long, url string, fetched_at timestamp")
+    assert sorted(r.capture_id for r in filter_urls(captures, changes).where("blocked").collect()) == [0, 1, 2, 3, 4]

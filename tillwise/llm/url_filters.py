@@ -15,15 +15,29 @@ from pyspark.sql import functions as F
 URL = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)(?::[0-9]*)?([^?#]*)"
 
 
+def _host(text: Column) -> Column:
+    """A host in lower case, without the dot that may end it."""
+    return F.rtrim(F.lower(text), F.lit("."))
+
+
+def _path_parts(path: Column) -> Column:
+    """The parts of a path in lower case, without the empty ones that doubled and closing slashes make."""
+    return F.filter(F.split(F.lower(path), "/"), lambda part: part != "")
+
+
 def entry_intervals(changes: DataFrame) -> DataFrame:
     """``list, entry, valid_from, valid_to`` from dated changes ``list, entry, changed_at, listed``.
 
     ``listed`` is true where a list starts to hold the entry and false where it
     stops.  ``valid_to`` is the next change, exclusive, or null while the entry
-    is still listed.  Of several changes at one moment a removal wins.  Rows
-    with a null in any of the four columns are ignored.
+    is still listed.  Entries are written as ``url_entries`` writes them, so
+    ``Example.com./a/`` and ``example.com/a`` are one entry.  Of several changes
+    at one moment a removal wins.  Rows with a null in any of the four columns
+    are ignored.
     """
-    moments = (changes.select("list", F.lower("entry").alias("entry"), "changed_at", "listed").dropna()
+    host = _host(F.regexp_extract("entry", "^[^/]*", 0))
+    entry = F.array_join(F.concat(F.array(host), _path_parts(F.regexp_replace("entry", "^[^/]*", ""))), "/")
+    moments = (changes.select("list", entry.alias("entry"), "changed_at", "listed").dropna()
                .groupBy("list", "entry", "changed_at").agg(F.min("listed").alias("listed")))
     history = Window.partitionBy("list", "entry").orderBy("changed_at")
     return (moments.withColumn("valid_to", F.lead("changed_at").over(history))
@@ -37,11 +51,11 @@ def url_entries(url: Column) -> Column:
     with each leading part of the path (``example.com/a``, ``example.com/a/b``).
     Null for a text that is no absolute URL.
     """
-    host = F.rtrim(F.lower(F.regexp_extract(url, URL, 1)), F.lit("."))
+    host = _host(F.regexp_extract(url, URL, 1))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    parts = F.filter(F.split(F.lower(F.regexp_extract(url, URL, 2)), "/"), lambda part: part != "")
+    parts = _path_parts(F.regexp_extract(url, URL, 2))
     paths = F.transform(parts, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, i + 1), "/")))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths)))
 
