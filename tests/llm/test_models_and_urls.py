@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillwise.llm.html_text import extract_text, learn_content_model
+from tillwise.llm.html_text import PageTree, block_text, extract_text, learn_content_model
 from tillwise.llm.quality import QuadraticDiscriminant, document_statistics, good_documents, quality_scores
 from tillwise.llm.toxicity import toxicity_scores
 from tillwise.llm.url_filters import filter_urls
@@ -61,6 +61,13 @@ def test_page_text(spark):
     assert [got[i] for i in range(len(got))] == [text for _, text in [*held, *odd]]
 
 
+def test_a_head_ends_where_the_page_begins():
+    shown = lambda html: [block_text(node) for node in PageTree(html).nodes if node.words]
+    head = "<html><head><meta charset=utf-8><title>No</title><noscript><img><p>No</noscript><style>p {}</style>\n"
+    for rest in ("</head><body><p>Text", "<body><p>Text", "<p>Text", "<img><p>Text", "Text", "<body>Text</head>"):
+        assert [text for text in shown(head + rest) if text] == ["Text"]
+
+
 def test_captures_see_the_lists_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     changes = spark.createDataFrame([

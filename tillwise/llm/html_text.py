@@ -27,6 +27,8 @@ from tillwise.llm.batches import slices
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of a page.
 HIDDEN = frozenset("script style noscript template head title textarea select option svg math iframe object canvas".split())
+#: Elements that can stand in a head; any other start tag, and text, ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp
     small span strike strong sub sup time tt u var wbr nobr button""".split())
 #: A start tag on the left ends an open element on the right, if no element of the third group lies between.
@@ -99,6 +101,8 @@ class PageTree(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag in VOID:
             if tag in ("br", "hr", "img"):
                 self.handle_data(" ")
@@ -132,6 +136,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if self.hidden:
             return
         node = self.open[-1][1]
