@@ -8,8 +8,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
-from tillwise.llm.decontamination import benchmark_matches
+from tillwise.llm.decontamination import Phrases, benchmark_matches
 from tillwise.llm.packing import best_fit, pack_pieces, piece_bounds, tokenized_pieces
 from tillwise.llm.warc import read_warc, write_warc
 
@@ -41,6 +42,38 @@ def test_benchmark_passages(spark):
     assert [m.item_id for m in found[5].matches] == ["short"] and not found[5].matches[0].exact  # one place off
 
 
+def test_words_out_of_place_match_whichever_is_rarest(spark):
+    phrase = [f"w{i}" for i in range(9)]
+    passage = " ".join([*phrase[:3], "x x", *phrase[3:6], "x x", *phrase[6:]])  # places shift by 0, 2 and 4
+    items = spark.createDataFrame([("item", " ".join(phrase))], "item_id string, text string")
+    for rarest in range(0, 9, 4):
+        others = " y y y y ".join(word for i, word in enumerate(phrase) if i != rarest)
+        docs = spark.createDataFrame([(1, passage), (2, others), (3, " ".join(phrase)), (4, passage.replace("x x", "x x x"))], "doc_id long, text string")
+        got = {r.doc_id: [tuple(m) for m in r.matches] for r in benchmark_matches(docs.coalesce(1), items, window=9, slack=2).collect()}
+        assert got == {1: [(2, 11, "item", False)], 2: [], 3: [(0, 9, "item", True)], 4: []}
+
+
+def test_near_matches_equal_trying_every_start():
+    rng = random.Random(6)
+    phrases = Phrases.of([Row(item_id="i", text=" ".join(rng.choices("abcde", k=12)).encode()), Row(item_id="j", text=b"a c")], 5)
+    documents = [rng.choices("abcdefghij", k=80) for _ in range(20)]
+    postings = sorted((d, phrases.terms[word.encode()], p) for d, words in enumerate(documents) for p, word in enumerate(words) if word.encode() in phrases.terms)
+    for slack in range(4):
+        near, exact = set(), set()
+        for d, words in enumerate(documents):
+            for w, codes in enumerate(phrases.codes):
+                coded = [phrases.terms.get(word.encode(), -2) for word in words]
+                fits = lambda start, reach: all(code in coded[max(0, start + i - reach):max(0, start + i + reach + 1)] for i, code in enumerate(codes) if code >= 0)
+                sure = {start for start in range(80) if fits(start, 0)}
+                exact |= {(d, w, start, start + phrases.lengths[w]) for start in sure}
+                starts = [start for start in range(90) if fits(start, slack) and all(abs(start - s) > slack for s in sure)]
+                for first in (s for s in starts if s - 1 not in starts):
+                    last = next(s for s in range(first, 99) if s + 1 not in starts)
+                    near.add((d, w, first, last + phrases.lengths[w]))
+        got = {row for part in phrases.find(*np.array(postings).T, slack) for row in zip(*(x.tolist() for x in part))}
+        assert got == {(*row, True) for row in exact} | {(*row, False) for row in near}
+
+
 def test_no_benchmark_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id string, text string")

@@ -8,7 +8,8 @@ any number of tasks search at once.
 A phrase is looked up from its rarest term: each posting of that term proposes
 a start, and the postings of the other terms, shifted by their place in the
 phrase, confirm or reject it, rarest first.  With some slack around each place
-the same search finds proximity matches.
+the same search finds proximity matches: the rarest term may then be out of its
+place too, so every start within the slack is tried.
 
 The benchmark is the query set.  It goes to the tasks in blocks of bounded size,
 each against all documents.
@@ -61,13 +62,13 @@ class Phrases:
         return cls(terms, codes, (codes >= 0).sum(1), [window[0] for window in windows])
 
     def find(self, documents: np.ndarray, terms: np.ndarray, positions: np.ndarray, slack: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Matches as arrays of document, window, start and whether every word is exactly in place.
+        """Matches as arrays of document, window, start, end and whether every word is exactly in place.
 
         The three arrays are postings, sorted by document, term and position.
         """
         if not len(terms) or not len(self.codes):
             return
-        margin = self.codes.shape[1] + slack
+        margin = self.codes.shape[1] + 4 * slack
         span = int(positions.max()) + 2 * margin + 1
         key = lambda document, term, position: (document * len(self.terms) + term) * span + position + margin
         postings = key(documents, terms, positions)
@@ -79,27 +80,60 @@ class Phrases:
         by_term = np.argsort(rarest, kind="stable")
         first = np.searchsorted(rarest[by_term], np.arange(len(self.terms) + 1))
 
+        def confirmed(document: np.ndarray, window: np.ndarray, start: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
+            """The candidates that have every word within ``reach`` places of its own."""
+            for rank in range(self.codes.shape[1]):
+                place = order[window, rank]
+                term = self.codes[present[window], place]
+                wanted = key(document, term, start + place)
+                at = np.minimum(np.searchsorted(postings, wanted - reach), len(postings) - 1)
+                keep = ((postings[at] >= wanted - reach) & (postings[at] <= wanted + reach)) | (term < 0)
+                document, window, start = document[keep], window[keep], start[keep]
+            return document, window, start
+
         proposing = np.flatnonzero(np.diff(first)[terms])
         proposed = np.diff(first)[terms[proposing]]
         parts = np.cumsum(proposed) // CANDIDATES
+        near = []
         for part in np.split(np.arange(len(proposing)), np.flatnonzero(np.diff(parts)) + 1):
             posting, times = np.repeat(proposing[part], proposed[part]), proposed[part]
             nth = np.arange(len(posting)) - np.repeat(np.cumsum(times) - times, times)
             window = by_term[first[terms[posting]] + nth]
             start = positions[posting] - order[window, 0]
-            document, exact = documents[posting], np.ones(len(posting), bool)
-            for rank in range(self.codes.shape[1]):
-                place = order[window, rank]
-                term = self.codes[present[window], place]
-                wanted = key(document, term, start + place)
-                at = np.minimum(np.searchsorted(postings, wanted - slack), len(postings) - 1)
-                near = (postings[at] >= wanted - slack) & (postings[at] <= wanted + slack)
-                if slack:
-                    in_place = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
-                    exact &= (postings[in_place] == wanted) | (term < 0)
-                keep = (near | (term < 0)) & (start >= 0)
-                document, window, start, exact = document[keep], window[keep], start[keep], exact[keep]
-            yield document, present[window], start, exact
+            # A start within the slack of this one can only match if all words are within twice the slack here.
+            possible = start >= -slack
+            document, window, start = confirmed(documents[posting][possible], window[possible], start[possible], 2 * slack)
+            at = start >= 0
+            document_at, window_at, start_at = confirmed(document[at], window[at], start[at], 0) if slack else (document, window, start)
+            yield (document_at, present[window_at], start_at, start_at + self.lengths[present[window_at]], np.ones(len(start_at), bool))
+            for shift in range(-slack, slack + 1) if slack else ():
+                at = start + shift >= 0
+                near.append(np.stack(confirmed(document[at], window[at], start[at] + shift, slack)))
+        if near:
+            document, window, start = np.unique(np.concatenate(near, axis=1), axis=1)
+            exact = confirmed(document, window, start, 0)
+            document, window, start, end = merged_starts((document, window, start), exact, slack)
+            yield document, present[window], start, end + self.lengths[present[window]], np.zeros(len(start), bool)
+
+
+def merged_starts(near: tuple[np.ndarray, ...], exact: tuple[np.ndarray, ...], slack: int) -> tuple[np.ndarray, ...]:
+    """Document, window, first and last start of each run of neighbouring starts.
+
+    Both arguments are document, window and start, sorted.  Starts within
+    ``slack`` of an exact one only repeat it and are left out.
+    """
+    document, window, start = near
+    span = int(start.max(initial=0)) + 2 * slack + 2
+    windows = int(window.max(initial=0)) + 1
+    place = lambda document, window, start: (document * windows + window) * span + start + slack
+    found, sure = place(*near), place(*exact)
+    if len(sure):
+        at = np.minimum(np.searchsorted(sure, found - slack), len(sure) - 1)
+        own = (sure[at] < found - slack) | (sure[at] > found + slack)
+        document, window, start, found = document[own], window[own], start[own], found[own]
+    first = np.flatnonzero(np.diff(found, prepend=-2) != 1)
+    last = np.append(first[1:], len(found))[:len(first)] - 1
+    return document[first], window[first], start[first], start[last]
 
 
 def item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
@@ -145,11 +179,11 @@ def find_phrases(index: DataFrame, phrases: Phrases, slack: int) -> DataFrame:
         for batch in slices(batches, 2048):
             terms, positions = (batch.column(c).flatten().to_numpy() for c in ("terms", "positions"))
             documents = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("terms").offsets.to_numpy()))
-            for document, window, start, exact in wanted.find(documents, terms.astype(np.int64), positions.astype(np.int64), slack):
+            for document, window, start, end, exact in wanted.find(documents, terms.astype(np.int64), positions.astype(np.int64), slack):
                 source = pa.array(document)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(source), batch.column("text_hash").take(source), pa.array(start),
-                     pa.array(start + wanted.lengths[window]), pa.array([wanted.items[i] for i in window.tolist()], pa.string()), pa.array(exact)],
+                     pa.array(end), pa.array([wanted.items[i] for i in window.tolist()], pa.string()), pa.array(exact)],
                     ["doc_id", "text_hash", "start", "end", "item_id", "exact"])
 
     id_type = index.schema["doc_id"].dataType.simpleString()
@@ -166,7 +200,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack
     n_words, n_hit`` (words inside exact matches), ``matches`` (an array of
     ``start, end, item_id, exact``, word positions from 0, sorted) and
     ``text_hash``.  With ``slack``, a phrase whose words all lie within that many
-    places of their own also matches, with ``exact`` false.
+    places of their own also matches, with ``exact`` false.  Neighbouring starts
+    of one phrase are one such match, from the first start to the last end.
 
     * Null and empty texts have no words, in documents and in items.
     * An item with a null id is found under an empty id.
