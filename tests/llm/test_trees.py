@@ -49,6 +49,8 @@ def test_encoded_and_decoded_documents(spark, tokenizer_path):
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     expected = [(i, found, tokenizer.decode(found, skip_special_tokens=False)) for (i, _), found in zip(rows, ids)]
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    both = encode_documents(docs, tokenizer_path, decoded=True).collect()
+    assert sorted(map(tuple, both), key=str) == sorted(expected, key=str)
     assert encode_documents(docs.limit(0), tokenizer_path).count() == 0
 
 

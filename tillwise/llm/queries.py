@@ -15,7 +15,7 @@ from tillwise.llm.quality import QuadraticDiscriminant, document_statistics, qua
 from tillwise.llm.simhash import near_duplicates
 from tillwise.llm.toxicity import toxicity_scores
 from tillwise.llm.warc import read_warc, write_warc
-from tillwise.llm.word_bpe import decode_documents, encode_documents
+from tillwise.llm.word_bpe import encode_documents
 from tillwise.session import new_work_dir, reuse
 
 
@@ -94,6 +94,6 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The number of tokens of every document, with digests of their ids and of the text decoded from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = decode_documents(encode_documents(_table(spark, base_dir, "documents"), tokenizer), tokenizer)
+    texts = encode_documents(_table(spark, base_dir, "documents"), tokenizer, decoded=True)
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-                        F.sha2("text", 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -32,7 +32,7 @@ STRETCH = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 #: Characters encoded anew on each side of a cut at first; longer than any special token.
 WINDOW = 64
 #: Characters that a task remembers the ids of before it starts afresh.
-REMEMBERED = 20_000_000
+REMEMBERED = 8_000_000
 
 
 def boundary(text: str, at: int) -> int:
@@ -139,9 +139,12 @@ def decode(definition: bytes, ids: list[np.ndarray]) -> list[str]:
     return _tokenizer(definition).decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
+                     decoded: bool = False) -> DataFrame:
     """``doc_id, ids``: the token ids of every text, as the tokenizer gives them without adding special tokens.
 
+    With ``decoded``, a column of that name holds the text that the ids decode
+    to, for checking what the tokenizer keeps without another pass over the ids.
     The tokenizer's file is read here and shipped with the job.  It must treat
     ASCII white space as the end of a word that leaves nothing in the ids.
 
@@ -158,9 +161,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc
             found = _encoder(definition).encode(batch.column("text").to_pylist())
             offsets = np.cumsum([0, *map(len, found)], dtype="int32")
             ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found).astype("int32")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": ids}
+            if decoded:
+                columns["decoded"] = pa.array(decode(definition, found), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return rows.mapInArrow(encode, schema + (", decoded string" if decoded else ""))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
