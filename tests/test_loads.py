@@ -68,7 +68,7 @@ def test_second_merge_updates_and_inserts(spark):
             "card_number:string>, loaded_at timestamp")
 
     def stored():
-        rows = history.current_table(sinks.read_current(spark, location)).collect()
+        rows = history.current_table(loads.current_customers(spark, location).read()).collect()
         return {r.customer_id: (r.address, r.last_loaded_at.day) for r in rows}
 
     location = new_work_dir(spark, "merge-test")

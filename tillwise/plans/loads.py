@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillwise.functions.dates import run_date
 from tillwise.operators import history, marts
 from tillwise.operators.ordering import max_before
 from tillwise.plans import sinks
+from tillwise.plans.commits import BucketedTable, CommitLog
 from tillwise.schemas import (CUSTOMERS_DIM, DIM_COLUMNS, DOCUMENT, DOCUMENT_COLUMNS, FACT_COLUMNS, LOAD_AUDIT, STAGING,
                               TRANSACTIONS_FACT)
 from tillwise.session import new_work_dir, reuse
@@ -139,15 +141,20 @@ def replay_safe_fact_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- current customers and history -------------------------------------------------
 
-def merge_customers(spark: SparkSession, location: str, docs: DataFrame) -> None:
+def current_customers(spark: SparkSession, location: str) -> BucketedTable:
+    """The current-customer table at ``location``: each customer's latest details and what orders them."""
+    return BucketedTable(spark, location, "customer_id", history.STATE)
+
+
+def merge_customers(spark: SparkSession, location: str, docs: DataFrame) -> list[str]:
     """Upsert the customers of ``docs`` into the current-customer table stored at ``location``.
 
-    Changed customers are updated and new ones inserted.  The merged table is a
-    new generation, so readers see the old or the new one, never a mixture.
-    The first merge creates the table.
+    Changed customers are updated and new ones inserted.  Only the buckets of
+    the customers in ``docs`` are written anew; their names are returned.
+    Readers see the table before or after the merge, never a mixture, and two
+    merges at once end as if one had followed the other.
     """
-    stored = sinks.read_current(spark, location) if sinks.current_generation(spark, location) else None
-    sinks.replace_table(spark, location, history.merge_current(stored, docs))
+    return current_customers(spark, location).merge(history.current_state(docs), history.merge_states)
 
 
 def customer_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,24 +163,32 @@ def customer_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = latest_batch(docs)
     merge_customers(spark, location, docs.join(latest.select("batch_file").distinct(), "batch_file", "left_anti"))
     merge_customers(spark, location, latest)
-    return history.current_table(sinks.read_current(spark, location))
+    return history.current_table(current_customers(spark, location).read())
 
 
-def merge_details(spark: SparkSession, location: str, incoming: DataFrame) -> None:
-    """Merge the customer details of ``incoming`` into the stored table, by customer id.
+def loaded_customers(spark: SparkSession, location: str) -> BucketedTable:
+    """The table of customer details at ``location``, with the ``action`` that each customer's last merge took."""
+    return BucketedTable(spark, location, "customer_id", ", ".join(
+        f"{field.name} {field.dataType.simpleString()}" for field in CUSTOMERS_DIM) + ", action string")
+
+
+def merge_details(spark: SparkSession, location: str, incoming: DataFrame) -> list[str]:
+    """Merge the customer details of ``incoming`` into the stored table, by customer id; returns the buckets written."""
+    return loaded_customers(spark, location).merge(incoming.select(*DIM_COLUMNS), history.merge_details)
 
-    The new table's ``action`` says what became of each customer: insert,
-    update, unchanged, or kept where nothing came in.
-    """
-    sinks.replace_table(spark, location, history.merge_details(sinks.read_current(spark, location), incoming))
+
+def read_details(spark: SparkSession, location: str) -> DataFrame:
+    """The stored customers and what the last merge did to each: insert, update, unchanged, or kept where nothing came in."""
+    merged, others = loaded_customers(spark, location).read_by_merge()
+    return merged.unionByName(others.withColumn("action", F.lit("kept")))
 
 
 def merge_into_loaded_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The loaded customers, one row each, after merging the latest details from the purchase documents."""
     location = new_work_dir(spark, "customers")
-    sinks.replace_table(spark, location, history.one_per_customer(read_table(spark, base_dir, "loaded_customers_dim")))
+    merge_details(spark, location, history.one_per_customer(read_table(spark, base_dir, "loaded_customers_dim")))
     merge_details(spark, location, history.current_table(history.current_state(_docs(spark, base_dir))))
-    return sinks.read_current(spark, location)
+    return read_details(spark, location)
 
 
 def customer_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,8 +206,10 @@ class Warehouse:
     """The customer dimension, the fact table and the load marks of one target.
 
     Every load writes its rows of all three tables to one folder, which counts
-    once it is marked ready.  So a load that stops halfway changes nothing, and
-    can run again.
+    once it is committed.  So a load that stops halfway changes nothing, and can
+    run again.  A load works from the tables as they stood when it began.  If
+    another one commits before it, it works again from the newer tables, so two
+    runs never give out the same customer ids or load the same file.
     """
 
     TABLES = {"customers_dim": CUSTOMERS_DIM, "transactions_fact": TRANSACTIONS_FACT, "load_marks": MARKS}
@@ -201,17 +218,29 @@ class Warehouse:
         self.staging = sinks.table_path(root, schema, "staging_raw_data")
         self.loads = sinks.table_path(root, schema, "loads")
 
+    def _log(self, spark: SparkSession) -> CommitLog:
+        return CommitLog(spark, f"{self.loads}/_commits")
+
+    def _rows(self, spark: SparkSession, table: str, loads: list[str]) -> DataFrame:
+        return spark.read.schema(self.TABLES[table]).parquet(*[f"{self.loads}/{load}/{table}" for load in loads])
+
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows that all finished loads appended to ``table``."""
-        folders = [f"{self.loads}/{load}/{table}" for load in sinks.generations(spark, self.loads)]
-        return spark.read.schema(self.TABLES[table]).parquet(*folders)
+        return self._rows(spark, table, self._log(spark).latest()[1]["loads"])
 
-    def append(self, spark: SparkSession, **tables: DataFrame) -> None:
-        """Append rows to all three tables at once."""
-        load = sinks.new_generation(spark, self.loads)
-        for name, rows in tables.items():
-            rows.write.parquet(f"{load}/{name}")
-        sinks.mark_ready(spark, load)
+    def load(self, spark: SparkSession, build: Callable[[Callable[[str], DataFrame]], dict[str, DataFrame]]) -> None:
+        """Append the rows that ``build`` returns for all three tables.
+
+        ``build`` gets a function that reads a table as it stands, and runs
+        again if another load commits first.
+        """
+        def append(state: dict) -> dict:
+            held, load = state.get("loads", []), f"load-{uuid.uuid4().hex}"
+            for name, rows in build(lambda table: self._rows(spark, table, held)).items():
+                rows.write.parquet(f"{self.loads}/{load}/{name}")
+            return {"loads": [*held, load]}
+
+        self._log(spark).update(append)
 
 
 def start_warehouse(spark: SparkSession, warehouse: Warehouse, dimension: DataFrame | None) -> None:
@@ -219,7 +248,7 @@ def start_warehouse(spark: SparkSession, warehouse: Warehouse, dimension: DataFr
     tables = {name: spark.createDataFrame([], schema) for name, schema in Warehouse.TABLES.items()}
     if dimension is not None:
         tables["customers_dim"] = dimension.select(*DIM_COLUMNS)
-    warehouse.append(spark, **tables)
+    warehouse.load(spark, lambda _: tables)
 
 
 def run_batches(spark: SparkSession, warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -234,11 +263,17 @@ def run_batches(spark: SparkSession, warehouse: Warehouse, lines: DataFrame) ->
     batches are processed by the same few jobs, so a backfill of many days costs
     no more jobs than a single day.
     """
+    warehouse.load(spark, lambda table: batch_tables(spark, warehouse.staging, table, lines))
+    return warehouse.rows(spark, "transactions_fact")
+
+
+def batch_tables(spark: SparkSession, staging: str, table: Callable[[str], DataFrame], lines: DataFrame) -> dict[str, DataFrame]:
+    """What ``run_batches`` appends to each table of a warehouse that ``table`` reads."""
     from tillwise.plans.sources import load_into_staging
 
-    start = F.lit(int(warehouse.rows(spark, "customers_dim").agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0]))
-    done = warehouse.rows(spark, "load_marks").where("loaded").select("file_name")
-    loaded = load_into_staging(spark, lines.join(done, "file_name", "left_anti"), warehouse.staging, reset=True)
+    start = F.lit(int(table("customers_dim").agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0]))
+    done = table("load_marks").where("loaded").select("file_name")
+    loaded = load_into_staging(spark, lines.join(done, "file_name", "left_anti"), staging, reset=True)
     staged = loaded.staging
     id_check = staged.groupBy("file_name", "id").agg(F.count(F.lit(1)).alias("_n"))
     bad_batches = (id_check.where(F.col("id").isNull() | (F.col("_n") > 1))
@@ -257,8 +292,7 @@ def run_batches(spark: SparkSession, warehouse: Warehouse, lines: DataFrame) ->
         "file_name", (F.col("loadable") & F.col("_bad").isNull()).alias("loaded"), *map(count, ("documents", "dim_rows", "fact_rows")),
         F.greatest("_before", start).cast("bigint").alias("max_id_before"),
         F.greatest("_before", "_max", start).cast("bigint").alias("max_id_after"))
-    warehouse.append(spark, customers_dim=tuples.select(*DIM_COLUMNS), transactions_fact=marts.fact_rows(accepted), load_marks=marks)
-    return warehouse.rows(spark, "transactions_fact")
+    return {"customers_dim": tuples.select(*DIM_COLUMNS), "transactions_fact": marts.fact_rows(accepted), "load_marks": marks}
 
 
 def run_batch_file(spark: SparkSession, warehouse: Warehouse, lines: DataFrame, file_name: str) -> DataFrame:
@@ -273,12 +307,17 @@ def run_elt_day(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> Dat
     Returns the fact rows in the warehouse.  The warehouse must exist
     (``start_warehouse``); its dimension supplies the high-water mark.  The day
     loads as a whole or not at all, however many part files it was written in.
+    If another run commits first, the documents are built again, with customer
+    ids above those it gave.
     """
     from tillwise.plans.documents import build_documents, publish
 
-    published = publish(build_documents(spark, base_dir, new_work_dir(spark, "build"),
-                                        dimension=warehouse.rows(spark, "customers_dim")))
-    return run_batches(spark, warehouse, raw_json.read_published_batch(spark, f"{published}/data"))
+    def build(table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        published = publish(build_documents(spark, base_dir, new_work_dir(spark, "build"), dimension=table("customers_dim")))
+        return batch_tables(spark, warehouse.staging, table, raw_json.read_published_batch(spark, f"{published}/data"))
+
+    warehouse.load(spark, build)
+    return warehouse.rows(spark, "transactions_fact")
 
 
 def _loaded_warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
