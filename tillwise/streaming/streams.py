@@ -17,9 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.dates import parse_date_key, rate_file_date
 from tillwise.functions.money import basket_total, decimal_sum, round_cents
 from tillwise.operators import marts
+from tillwise.operators.joins import lookup_join
 from tillwise.plans import sinks
 from tillwise.schemas import DIM_COLUMNS, DOCUMENT, STAGING
+from tillwise.session import reuse
 from tillwise.sources import raw_json, rates
+from tillwise.streaming import batches
+from tillwise.streaming.batches import LeveledLog
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,50 +60,6 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-# -- committed micro-batch folders ----------------------------------------------------------
-
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
-
-
-def _committed(spark: SparkSession, folder: str) -> list[str]:
-    """Attempt folders of one micro-batch that committed."""
-    fs, hpath = sinks._fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().toString() for s in fs.listStatus(hpath)
-                  if fs.exists(s.getPath().suffix("/_SUCCESS")))
-
-
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch unless an earlier attempt of it already committed."""
-    spark = df.sparkSession
-    folder = _batch_folder(root, batch_id)
-    if _committed(spark, folder):
-        return
-    df.write.parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
-
-
-def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """Rows of every committed micro-batch (the first committed attempt of each).
-
-    A micro-batch that reads what it also writes passes its own number as
-    ``before``: run again after a stop, it then sees what it saw the first time.
-    """
-    fs, hpath = sinks._fs(spark, root)
-    paths = []
-    if fs.exists(hpath):
-        for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and (before is None or int(name.removeprefix("batch=")) < before):
-                done = _committed(spark, status.getPath().toString())
-                if done:
-                    paths.append(done[0])
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 # -- staging ingest ---------------------------------------------------------------------------
 
 def start_staging_ingest(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -107,22 +67,24 @@ def start_staging_ingest(spark: SparkSession, landing: str, output: str, checkpo
     """Ingest raw batch files into staging as they land, all-or-nothing per file.
 
     Each landing file holds whole batch files (rows ``file_name, line_no,
-    payload``).  Every micro-batch is parsed and validated like a batch load;
-    its good documents go to ``output/staging`` and its per-file report to
-    ``output/report``.  A file name that an earlier micro-batch already
-    loaded is not loaded again.
+    payload``).  Every micro-batch is parsed once and validated like a batch
+    load; its good documents go to ``output/staging`` and its per-file report to
+    ``output/report``.  A file name that an earlier micro-batch already loaded is
+    not loaded again.
     """
-    staging_root = f"{output.rstrip('/')}/staging"
-    report_root = f"{output.rstrip('/')}/report"
+    root = output.rstrip("/")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        seen = read_batches(session, report_root, REPORT_SCHEMA, before=batch_id).where("loadable").select("file_name")
-        fresh = batch.join(seen, "file_name", "left_anti")
-        parsed = raw_json.parse_lines(fresh)
-        report = raw_json.file_report(parsed)
-        write_batch_once(raw_json.staged_documents(parsed, report), staging_root, batch_id)
-        write_batch_once(report, report_root, batch_id)
+        loaded = LeveledLog(session, f"{root}/loaded", "file_name string", "file_name")
+        names = batch.agg(F.min("file_name"), F.max("file_name")).first()
+        seen = loaded.before(batch_id).where(F.col("file_name").between(*names))
+        batches.write_batch_once(raw_json.parse_lines(batch.join(seen, "file_name", "left_anti")), f"{root}/parsed", batch_id)
+        parsed = batches.read_batch(session, f"{root}/parsed", batch_id)
+        report = reuse(raw_json.file_report(parsed))
+        batches.write_batch_once(raw_json.staged_documents(parsed, report), f"{root}/staging", batch_id)
+        batches.write_batch_once(report, f"{root}/report", batch_id)
+        loaded.write(report.where("loadable").select("file_name"), batch_id)
 
     stream = file_stream(spark, landing, LINE_SCHEMA, max_files)
     return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now)
@@ -133,11 +95,11 @@ REPORT_SCHEMA = ("file_name string, lines bigint, blank bigint, bad_lines bigint
 
 
 def read_staging(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, f"{output.rstrip('/')}/staging", STAGING)
+    return batches.read_batches(spark, f"{output.rstrip('/')}/staging", STAGING)
 
 
 def read_rejections(spark: SparkSession, output: str) -> DataFrame:
-    report = read_batches(spark, f"{output.rstrip('/')}/report", REPORT_SCHEMA)
+    report = batches.read_batches(spark, f"{output.rstrip('/')}/report", REPORT_SCHEMA)
     return report.where(~F.col("loadable")).select("file_name", "first_bad_line", "bad_lines")
 
 
@@ -200,67 +162,70 @@ PRICED_SCHEMA = ("seq bigint, pos int, date string, product_id string, price_inr
 RATE_DAY_SCHEMA = "rate_date date, inr_to_cad double"
 
 
+class PricingState:
+    """What a pricing stream keeps: the rate of each day that has one, and the lines of days that had none."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        root = output.rstrip("/")
+        self.versions = f"{root}/versions"
+        self.rates = LeveledLog(spark, f"{root}/rates", RATE_DAY_SCHEMA, "rate_date")
+        self.waiting = LeveledLog(spark, f"{root}/waiting", WAITING_SCHEMA, "day")
+
+
 def start_priced_lines(spark: SparkSession, line_landing: str, rate_landing: str, prices: DataFrame,
                        output: str, checkpoint: str, max_files: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Price arriving order lines while rate documents arrive too, some days late or never.
 
     Every line is written as soon as it arrives: priced when its day's usable
-    rate is known, otherwise with a null price.  When a rate arrives later, the
-    lines still waiting for that day are written again, priced.  Rows are
-    versions keyed by ``(seq, pos)``; ``read_priced_lines`` keeps the latest,
-    which equals pricing all lines against all rates received so far.  Lines
-    waiting for a rate are kept in a small pending table, not in join state,
-    and no line is ever dropped.
+    rate is known, otherwise with a null price.  When a day's first usable rate
+    arrives later, the lines waiting for that day are read and written again,
+    priced; those of other days are left alone.  Rows are versions keyed by
+    ``(seq, pos)``; ``read_priced_lines`` keeps the latest, which equals pricing
+    all lines against all rates received so far.  No line is ever dropped.
     """
-    root = output.rstrip("/")
-    versions, rate_days, pending, resolved = (f"{root}/{n}" for n in ("versions", "rates", "pending", "resolved"))
+    prices = reuse(prices.select("product_id", "price_inr"))
     lines = file_stream(spark, line_landing, ORDER_LINE_SCHEMA, max_files)
     docs = file_stream(spark, rate_landing, RATE_SCHEMA, max_files)
     tagged = lines.select(F.struct(*lines.columns).alias("line"), F.lit(None).cast(RATE_SCHEMA_STRUCT).alias("rate")) \
         .unionByName(docs.select(F.lit(None).cast(LINE_SCHEMA_STRUCT).alias("line"), F.struct(*docs.columns).alias("rate")))
-    p = prices.select(F.col("product_id").alias("_pid"), "price_inr")
 
     def price(rows: DataFrame, days: DataFrame, version: int) -> DataFrame:
-        d = rows.withColumn("_day", parse_date_key("date"))
-        d = d.join(F.broadcast(p), d["product_id"] == p["_pid"], "left").drop("_pid")
-        d = d.join(F.broadcast(days.select(F.col("rate_date").alias("_day"), "inr_to_cad")), "_day", "left")
+        """``rows`` with their prices, and the ``day`` of their date text."""
+        priced = lookup_join(rows.withColumn("day", parse_date_key("date")), prices, "product_id")
+        priced = lookup_join(priced, days.select(F.col("rate_date").alias("day"), "inr_to_cad"), "day")
         cad = F.when(F.col("price_inr").isNotNull() & F.col("inr_to_cad").isNotNull(),
                      round_cents(F.col("price_inr") * F.col("inr_to_cad")))
-        return d.select(*PRICED_COLUMNS[:-1], cad.alias("price_cad"), F.lit(version).cast("bigint").alias("version"),
-                        "_day")
+        return priced.select(*PRICED_COLUMNS[:-1], cad.alias("price_cad"), F.lit(version).cast("bigint").alias("version"), "day")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if _committed(session, _batch_folder(versions, batch_id)):
+        state = PricingState(session, output)
+        if batches.was_written(session, state.versions, batch_id):
             return
-        new_docs = batch.where(F.col("rate").isNotNull()).select("rate.*")
-        new_days = rates.cross_rates(_snapshot_rows(new_docs).dropDuplicates(["rate_date"])).where("usable").select(
-            "rate_date", "inr_to_cad")
-        write_batch_once(new_days, rate_days, batch_id)
-        days = read_batches(session, rate_days, RATE_DAY_SCHEMA).dropDuplicates(["rate_date"])
-        new_lines = batch.where(F.col("line").isNotNull()).select("line.*").distinct()
-        priced = price(new_lines, days, batch_id)
-        waiting = read_batches(session, pending, PENDING_SCHEMA, before=batch_id).join(
-            read_batches(session, resolved, "seq bigint, pos int", before=batch_id), ["seq", "pos"], "left_anti")
-        repriced = price(waiting.drop("_day"), new_days, batch_id).where(F.col("inr_to_cad").isNotNull())
+        usable = rates.cross_rates(_snapshot_rows(batch.where("rate IS NOT NULL").select("rate.*")).dropDuplicates(["rate_date"])).where("usable")
+        known = reuse(state.rates.before(batch_id))
+        first = reuse(usable.select("rate_date", "inr_to_cad").join(known, "rate_date", "left_anti"))
+        # One row for each day of the calendar at most.
+        arrived = [row["rate_date"] for row in first.select("rate_date").collect()]
+        late = state.waiting.before(batch_id).where(F.col("day").isin(arrived)) if arrived else session.createDataFrame([], WAITING_SCHEMA)
+        priced = reuse(price(batch.where("line IS NOT NULL").select("line.*").distinct(), known.unionByName(first), batch_id))
         # Lines whose day is real but has no usable rate yet wait for it.
-        still = priced.where(F.col("_day").isNotNull() & F.col("inr_to_cad").isNull())
-        write_batch_once(still.select("seq", "pos", "date", "product_id", "_day"), pending, batch_id)
-        write_batch_once(repriced.select("seq", "pos"), resolved, batch_id)
-        write_batch_once(priced.drop("_day").unionByName(repriced.drop("_day")), versions, batch_id)
+        state.waiting.write(priced.where("day IS NOT NULL AND inr_to_cad IS NULL").select("seq", "pos", "date", "product_id", "day"), batch_id)
+        state.rates.write(first, batch_id)
+        batches.write_batch_once(priced.unionByName(price(late, first, batch_id)).drop("day"), state.versions, batch_id)
 
     return _start(tagged.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 LINE_SCHEMA_STRUCT = "struct<seq:bigint,date:string,customer_key:string,pos:int,product_id:string>"
 RATE_SCHEMA_STRUCT = ("struct<file_name:string,fetched_at:timestamp,base:string,rates:map<string,double>>")
-PENDING_SCHEMA = "seq bigint, pos int, date string, product_id string, _day date"
+WAITING_SCHEMA = "seq bigint, pos int, date string, product_id string, day date"
 
 
 def read_priced_lines(spark: SparkSession, output: str) -> DataFrame:
     """The latest version of every line: one row per ``(seq, pos)``."""
-    rows = read_batches(spark, f"{output.rstrip('/')}/versions", PRICED_SCHEMA)
+    rows = batches.read_batches(spark, f"{output.rstrip('/')}/versions", PRICED_SCHEMA)
     latest = rows.groupBy("seq", "pos").agg(F.max_by(F.struct(*[F.col(c) for c in PRICED_COLUMNS]), "version").alias("_r"))
     return latest.select(*[F.col(f"_r.{c}").alias(c) for c in PRICED_COLUMNS])
 
@@ -278,10 +243,8 @@ def read_output(spark: SparkSession, output: str, columns: list[str]) -> DataFra
     return spark.read.parquet(output).select(*columns)
 
 
-
 def read_waiting_lines(spark: SparkSession, output: str) -> DataFrame:
     """Lines still waiting for their day's rate: a real date but no usable rate yet."""
-    root = output.rstrip("/")
-    waiting = read_batches(spark, f"{root}/pending", PENDING_SCHEMA)
-    done = read_batches(spark, f"{root}/resolved", "seq bigint, pos int")
-    return waiting.join(done, ["seq", "pos"], "left_anti").select("seq", "pos", "date", "product_id")
+    state = PricingState(spark, output)
+    return (state.waiting.rows().join(state.rates.rows().select(F.col("rate_date").alias("day")), "day", "left_anti")
+            .select("seq", "pos", "date", "product_id"))
