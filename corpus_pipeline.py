@@ -22,6 +22,10 @@ from tillwise.llm.queries import held_out
 from tillwise.llm.simhash import near_duplicates
 
 
+#: The number that a row has while its stage runs.
+ROW = "row_number_in_stage"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = (spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out())
@@ -38,15 +42,24 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near copies.
+
+    Rows get numbers of their own, stored with them, so that rows which repeat an id or have none count singly.
+    """
+    numbered = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    copies = near_duplicates(numbered, id_column=ROW).where(F.col("doc_id") != F.col("component_id"))
+    return numbered.join(copies.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of a benchmark."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return docs.join(found.where(F.col("n_hit") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that contain a passage of a benchmark.
+
+    Another text under the same id, or also without an id, stays.
+    """
+    found = (benchmark_matches(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).where(F.col("n_hit") > 0)
+             .select(F.col("doc_id").alias("found_id"), "text_hash"))
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == found["text_hash"])
+    return docs.join(found, same, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
