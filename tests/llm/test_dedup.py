@@ -5,7 +5,9 @@ import random
 import string
 
 import numpy as np
+import pytest
 
+from tillwise.llm import line_dedup
 from tillwise.llm.columns import ASCII_SPACE
 from tillwise.llm.exact_dedup import exact_duplicates
 from tillwise.llm.line_dedup import drop_repeated_lines
@@ -35,7 +37,9 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_repeated_lines(spark):
+@pytest.mark.parametrize("frequent", [0.0, 0.5])
+def test_repeated_lines(spark, monkeypatch, frequent):
+    monkeypatch.setattr(line_dedup, "FREQUENT", frequent)
     rows = odd_rows()
     got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA), carry=("kept",)).collect()
     key = lambda line: line.strip(ASCII_SPACE).translate(FOLD)

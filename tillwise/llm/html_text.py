@@ -61,9 +61,14 @@ class Node:
     linked: int = 0
 
 
+#: Parts of a class name that tell what stands beside an element, as in ``has-sidebar``, not what it is.
+BESIDE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*")
+
+
 def region_of(tag: str, attributes: list[tuple[str, str | None]]) -> str:
     """The kind of region that an element declares, or an empty string."""
     said = " ".join([tag, *(value for name, value in attributes if name in ("class", "id", "role", "aria-label") and value)]).lower()
+    said = BESIDE.sub("", said)
     return next((name for name, pattern in REGIONS if pattern.search(said)), "")
 
 
@@ -78,6 +83,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("html", "", -1)]
         self.open: list[tuple[str, int]] = [("html", 0)]  # tag, and the node that it stands for or lies in
+        self.held: Counter[str] = Counter()  # open elements by tag, so that none is looked for in vain
         self.hidden = self.links = 0
         self.text_node = 0
         # An unfinished tag or comment at the very end is not text.
@@ -87,12 +93,15 @@ class PageTree(HTMLParser):
 
     def _pop(self, index: int) -> None:
         for tag, _ in self.open[index:]:
+            self.held[tag] -= 1
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
         del self.open[index:]
         self.text_node = -1
 
     def _end_open(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> None:
+        if not any(self.held[tag] for tag in tags):
+            return None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
                 return self._pop(i)
@@ -118,6 +127,7 @@ class PageTree(HTMLParser):
             self.nodes.append(Node(tag, region_of(tag, attributes), node))
             node = self.text_node = len(self.nodes) - 1
         self.open.append((tag, node))
+        self.held[tag] += 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -125,7 +135,7 @@ class PageTree(HTMLParser):
         self.handle_starttag(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
+        for i in range(len(self.open) - 1, 0, -1) if self.held[tag] else ():
             if self.open[i][0] == tag:
                 if tag in INLINE or tag in HIDDEN:
                     node = self.text_node

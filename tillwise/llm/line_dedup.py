@@ -4,7 +4,9 @@ Lines are compared by a normalised key.  Each document's keys are computed once
 and stored.  Counting explodes every document's distinct keys and combines
 counts on the map side, so a line found in a third of all documents sends one
 row from each task.  The positions of recurring lines then join back to their
-document, and the remaining lines are put together again by position.
+document, and the remaining lines are put together again by position.  Keys
+found in a large share of the documents are few; they are broadcast, and only
+the positions of the others are shuffled by key.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from tillwise.session import reuse
 
 MIN_KEY_LENGTH = 20
 MIN_DOCUMENTS = 3
+#: Keys in a larger share of the documents are broadcast: at most 1000 for each line that a document has on average.
+FREQUENT = 0.001
 
 
 def line_keys(text: Column, min_length: int) -> Column:
@@ -47,13 +51,16 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     key = [docs[id_column].alias("doc_id"), F.xxhash64(text).alias("text_hash")]
     keyed = reuse(docs.select(*key, line_keys(text, min_length).alias("keys")))
 
-    shared = (keyed.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
-              .where(F.col("key").isNotNull())
-              .groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
-              .where(F.col("documents") >= min_documents).select("key", "keeper"))
-    dropped = (keyed.select("doc_id", "text_hash", F.posexplode("keys").alias("position", "key"))
-               .where(F.col("key").isNotNull())
-               .join(shared, "key")
+    shared = reuse(keyed.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
+                   .where(F.col("key").isNotNull())
+                   .groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
+                   .where(F.col("documents") >= min_documents))
+    is_frequent = F.col("documents") > FREQUENT * keyed.count()
+    frequent = F.broadcast(shared.where(is_frequent).select("key", "keeper"))
+    positions = (keyed.select("doc_id", "text_hash", F.posexplode("keys").alias("position", "key"))
+                 .where(F.col("key").isNotNull()))
+    rare = positions.join(frequent, "key", "left_anti").join(shared.where(~is_frequent).select("key", "keeper"), "key")
+    dropped = (positions.join(frequent, "key").unionByName(rare)
                .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("doc_id").alias("from_id"), F.col("text_hash").alias("from_hash"))
                .agg(F.collect_set("position").alias("dropped")))

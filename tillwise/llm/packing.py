@@ -6,13 +6,14 @@ best.  The open sequences sit in a segment tree over their remaining capacity,
 so finding the tightest one takes logarithmic time.
 
 Pieces are dealt at random to shards of a bounded number of pieces, and each
-shard is packed in one task.  A shard wastes part of one sequence at most more
-than packing everything together would.  Only piece lengths are shuffled; the
-token ids stay where they were written.
+shard is packed in one task.  A task holds two numbers for each piece, so shards
+can be large, and what packing them apart costs is a few sequences each.  Only
+piece lengths are shuffled; the token ids stay where they were written.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
@@ -41,6 +42,29 @@ def load_tokenizer(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
 
 
+#: White space that the split pattern may not get through, as its search for the last sign before a word is limited.
+LONG_SPACE = re.compile(r"\s{100000,}")
+
+
+def token_ids(tokenizer, text: str) -> list[int]:
+    """The ids of ``text``.
+
+    A run of white space is a word of its own but for its last sign, which goes
+    with what follows.  So a run that is too long for the split pattern is
+    encoded apart, without that sign.
+    """
+    encode = lambda part: tokenizer.encode(part, allowed_special="all")
+    try:
+        return encode(text)
+    except ValueError:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += encode(text[at:run.start()]) + tokenizer._encode_single_piece(text[run.start():end])
+            at = end
+        return ids + encode(text[at:])
+
+
 def piece_bounds(tokens: int, length: int) -> Iterator[tuple[int, int]]:
     """Start and end of each piece of a document: all are ``length`` long but the first, which may be shorter."""
     start, end = 0, tokens % length or length
@@ -68,11 +92,11 @@ def tokenized_pieces(docs: DataFrame, ranks_path: str, length: int = 1024, end_i
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, numbers = load_tokenizer(ranks).encode, row_numbers()
+        tokenizer, numbers = load_tokenizer(ranks), row_numbers()
         for batch in slices(batches):
             out: list[tuple] = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array(array("I", encode(text, allowed_special="all") + [end_id]), "<u4")
+                ids = np.array(array("I", token_ids(tokenizer, text) + [end_id]), "<u4")
                 out += [(next(numbers), i, piece, a, b - a, ids[a:b].tobytes())
                         for piece, (a, b) in enumerate(piece_bounds(len(ids), length))]
             row, source, piece, start, size, tokens = zip(*out)
@@ -132,7 +156,7 @@ def best_fit(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]
         bins.add(sequence, left - length)
 
 
-def pack_pieces(pieces: DataFrame, length: int = 1024, shard_pieces: int = 8192) -> DataFrame:
+def pack_pieces(pieces: DataFrame, length: int = 1024, shard_pieces: int = 262_144) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each, and without ``row``.
 
     ``pieces`` has ``row``, a number of its own in each row, and ``length``, at

@@ -42,7 +42,7 @@ def statistics(text: str) -> list[float]:
     size, count = len(data) + 50, len(tokens) + 5
     of = lambda signs: len(data) - len(data.translate(None, signs))
     upper, lower = of(_UPPER), of(_LOWER)
-    pairs = len(set(zip(tokens, tokens[1:])))
+    pairs, counts = len(set(zip(tokens, tokens[1:]))), Counter(tokens)
     rare = lambda share: math.log(share + 0.002)
     return [
         math.log1p(len(tokens)),
@@ -54,8 +54,8 @@ def statistics(text: str) -> list[float]:
         math.log(count / (text.count("\n") + 1)),
         rare(sum(map(eq, tokens, tokens[1:])) / count),
         rare(max(0, len(tokens) - 1 - pairs) / count),
-        math.log((max(Counter(tokens).values(), default=0) + 1) / count),
-        rare(sum(map(tokens.count, "|-*")) / count if len(tokens) < 50 else (text.count(" | ") + text.count(" - ")) / count),
+        math.log((max(counts.values(), default=0) + 1) / count),
+        rare(sum(counts[mark] for mark in "|-*") / count),
     ]
 
 

@@ -37,7 +37,8 @@ SECOND_PERSON = frozenset("""
 #: Signs written in place of letters.
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 WORD = re.compile(r"\w+")
-DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*]+[^\W\d_]+)+")
+#: Letters with such signs between them.  It starts where letters start and never steps back, so long words take no longer.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[0-9@$!*]++[^\W\d_]++)+")
 FEATURES = ("density", "hits", "distinct", "cluster", "second_person", "capitals", "marks", "disguised", "disguised_hits", "words")
 
 
