@@ -20,7 +20,7 @@ def test_gap_free_ids_in_first_seq_order(spark):
 
 def test_bucketed_numbering_equals_row_number(spark):
     df = spark.range(0, 50000).select((F.col("id") * 7 + (F.col("id") % 13) * 3).alias("k"))
-    numbered = documents.number_in_order(df, "k", 100, "n", buckets=64)
+    numbered = documents.number_in_order(df, "k", 100, "n")
     from pyspark.sql import Window
 
     expected = df.select("k", (F.lit(100) + F.row_number().over(Window.orderBy("k"))).alias("n"))
@@ -59,3 +59,15 @@ def test_unpriced_list_holds_the_documents_lines_once(spark, odd_dir):
 
 def test_missing_dimension_counts_as_zero(spark, tmp_path):
     assert jobs.max_customer_id(spark, str(tmp_path)).first()[0] == 0
+
+
+def test_one_very_large_value_leaves_numbering_spread(spark):
+    rows = spark.range(20_000).select("id").union(spark.createDataFrame([(2**60,)], "id bigint")).repartition(4)
+    # Partitions as small as these would otherwise be put together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = documents.number_in_order(rows, "id", 0, "n")
+        assert numbered.where("id < 20000 AND n != id + 1 OR id >= 20000 AND n != 20001").count() == 0
+        assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -2,15 +2,14 @@
 
 The steps are table operators: baskets are nested per transaction, customers
 are resolved per key, ids are allocated without gaps, and the document is
-assembled with ``struct``.  No table data reaches the driver, only two kinds
-of scalar: the high-water mark and the bounds of first arrival.  The id
-allocation numbers customers inside range buckets and offsets each bucket by
-the prefix sum of the bucket sizes, a table of at most ``buckets`` rows.
+assembled with ``struct``.  No table data reaches the driver, only the
+high-water mark.  The id allocation sorts customers by range, numbers each
+range by itself and adds the sizes of the ranges before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import contacts
@@ -19,7 +18,6 @@ from tillwise.operators.ordering import sum_before
 from tillwise.session import reuse
 
 SHOPPER_ATTRIBUTES = ["name", "address", "phone", "card_number"]
-ID_BUCKETS = 4096  # range buckets used to number customers in parallel
 
 
 def max_customer_id(dim: DataFrame) -> DataFrame:
@@ -71,31 +69,13 @@ def customers_by_key(shoppers: DataFrame) -> DataFrame:
     return both.select("customer_key", "first_seq", *[F.col(f"_a.{c}").alias(c) for c in SHOPPER_ATTRIBUTES])
 
 
-def number_in_order(df: DataFrame, order_col: str, start: int, out_col: str,
-                    buckets: int = ID_BUCKETS) -> DataFrame:
-    """Number rows ``start+1, start+2, ...`` without gaps in ``order_col`` order.
+def number_in_order(df: DataFrame, order_col: str, start: int, out_col: str) -> DataFrame:
+    """Number rows ``start+1, start+2, ...`` without gaps in ``order_col`` order, which must be unique.
 
-    ``order_col`` must be unique.  Rows fall into equal-width range buckets of
-    ``order_col``; each bucket is numbered by its own window task and offset by
-    the running total of the smaller buckets.  Only the bucket counts (at most
-    ``buckets`` rows) are broadcast; the two bounds are read as scalars.
+    Tasks take ranges that hold about as many rows each, however the values are spread.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.withColumn(out_col, F.lit(None).cast("bigint"))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(-(-(hi - lo + 1) // buckets), 1)
-    with_bucket = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_before"),
-    )
-    numbered = (with_bucket.join(F.broadcast(offsets), "_bucket")
-                .withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))))
-    return numbered.withColumn(out_col, (F.lit(start) + F.col("_before") + F.col("_rn")).cast("bigint")).drop(
-        "_bucket", "_before", "_rn")
+    numbered = sum_before(df.withColumn("_one", F.lit(1)), order_col, "_one", "_before")
+    return numbered.withColumn(out_col, (F.col("_before") + F.lit(start + 1)).cast("bigint")).drop("_one", "_before")
 
 
 def allocate_customer_ids(shoppers: DataFrame, high_water: int) -> DataFrame:

@@ -501,7 +501,7 @@ def archive_batches(docs: DataFrame, archive: str) -> None:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = fresh.join(batch_order(docs), "batch_file").repartitionByRange(tasks, "batch_rank", "id")
     sinks.write_json_lines(rows.select(*DOCUMENT_COLUMNS, "batch_file"), f"{archive}/data/{name}",
-                           mode="errorifexists", folder_per=["batch_file"])
+                           mode="errorifexists", folder_per=["batch_file"], in_place=True)
     batches.write.parquet(f"{archive}/manifest/{name}")
 
 

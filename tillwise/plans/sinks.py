@@ -120,13 +120,18 @@ def read_current(spark: SparkSession, location: str, fmt: str = "parquet",
     return reader.format(fmt).load(f"{gen}/data")
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "append", folder_per: list[str] | None = None) -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "append", folder_per: list[str] | None = None,
+                     in_place: bool = False) -> None:
     """UTF-8 JSON lines, non-ASCII unescaped, null fields written as null.
 
-    The columns of ``folder_per`` name the folders of the files instead of being written in them.
+    The columns of ``folder_per`` name the folders of the files instead of being
+    written in them.  With ``in_place``, tasks put their files where they belong,
+    instead of one process moving them all at the end.  For many small files that
+    is much faster, but readers must wait for a mark of their own.
     """
     (df.write.mode(mode).partitionBy(*folder_per or []).option("ignoreNullFields", False).option("encoding", "UTF-8")
-       .option("compression", "none").json(path))
+       .option("compression", "none")
+       .option("mapreduce.fileoutputcommitter.algorithm.version", 2 if in_place else 1).json(path))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
