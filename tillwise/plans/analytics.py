@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import analytics, history, marts, runs
+from tillwise.operators import analytics, as_known, history, marts, runs
 from tillwise.plans.pricing import TRANSACTION_PERIOD
 from tillwise.sources import catalog
 from tillwise.tables import read_table
@@ -121,6 +121,12 @@ def customer_purchase_intervals(spark: SparkSession, base_dir: str) -> DataFrame
     return runs.customer_purchase_intervals(_purchases(spark, base_dir))
 
 
+def customer_history_at_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per purchase: what was known of the customer's earlier purchases when it was loaded."""
+    docs = marts.distinct_documents(_docs(spark, base_dir), [marts.customer_fields("id"), "date", "loaded_at", "items"])
+    return as_known.known_at_load(as_known.dated_purchases(docs)).drop("spend")
+
+
 def approx_daily_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct customers per day (HyperLogLog++)."""
     from tillwise.operators import approx
