@@ -1,11 +1,13 @@
 """Raw JSON-lines loading, catalog cleaning and rate documents."""
 
+import datetime as dt
 import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise.plans.price_lists import publish_price_lists
 from tillwise.plans.sources import load_into_staging
 from tillwise.session import new_work_dir
 from tillwise.sources import catalog, raw_json, rates
@@ -202,3 +204,32 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", default)
     assert sorted((r.line_no, bytes(r.payload)) for r in rows) == [(i, str(i).encode()) for i in range(1, 5001)]
+
+
+def test_only_the_rate_files_of_the_named_days_are_opened(spark, tmp_path):
+    for day in range(1, 10):
+        (tmp_path / f"2025-03-0{day}.json").write_text('{"eur": {"inr": 90.0, "cad": %d.0}}' % day)
+    all_days = rates.read_rate_documents(spark, str(tmp_path))
+    two = rates.read_rate_documents(spark, str(tmp_path), [dt.date(2025, 3, 2), dt.date(2025, 3, 7), dt.date(2025, 4, 1)])
+    spark.conf.set("spark.sql.files.openCostInBytes", 1 << 30)  # a partition for each file
+    try:
+        assert all_days.rdd.getNumPartitions() == 9 and two.rdd.getNumPartitions() == 2
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(r.rates["cad"] for r in two.collect()) == [2.0, 7.0]
+
+
+def test_price_lists_from_catalogs_with_columns_in_any_order(spark, tmp_path):
+    first, second = tmp_path / "in" / "shoes+bags" / "2025-03-01.csv", tmp_path / "in" / "01" / "2025-03-02.csv"
+    for file in (first, second):
+        file.parent.mkdir(parents=True)
+    first.write_bytes('ProductName,ProductID,Price (INR),PrimaryColor\n"Bag ""L"",\r\nred\nlining",1,"900"\n\nShoe,2,NA,Blue\n,,5,\n'.encode())
+    second.write_bytes('"PrimaryColor","Price (INR)","ProductID","ProductName"\n"Red"," 90.5 ","1","b"\n"Green","80","1","a"\n'.encode())
+    (tmp_path / "rates").mkdir()
+    (tmp_path / "rates" / "2025-03-01.json").write_text('{"eur": {"inr": 90.0, "cad": 1.5}}')
+    (tmp_path / "rates" / "2025-01-01.json").write_text("not opened, as no catalog came on this day")
+    lists = publish_price_lists(spark, str(tmp_path / "in"), str(tmp_path / "rates"), str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in lists.collect()) == [
+        ("01", dt.date(2025, 3, 2), "1", "a", "Green", 80.0, None),
+        ("shoes+bags", dt.date(2025, 3, 1), "1", 'Bag "L",\r\nred\nlining', "NA", 900.0, 15.0),
+        ("shoes+bags", dt.date(2025, 3, 1), "2", "Shoe", "Blue", None, None)]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import parse_decimal_text, strip_quotes
+from tillwise.session import reuse
 
 CATALOG_COLUMNS = ["product_id", "product_name", "product_brand", "gender", "price_inr",
                    "num_images", "description", "primary_color"]
@@ -56,6 +57,8 @@ def catalog_attributes(clean: DataFrame) -> DataFrame:
              F.col("_bg.product_brand").alias("product_brand"), F.col("_bg.gender").alias("gender"))
 
 
+#: The end of a delivery's path: its feed and day.
+DELIVERY = r"([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
 #: A comma and the field after it, which may be quoted with quotes inside doubled.
 CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
@@ -67,24 +70,55 @@ def csv_fields(record: Column) -> Column:
         F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
+def read_delivered_catalogs(spark: SparkSession, path: str, max_columns: int = 64) -> DataFrame:
+    """``file_name, record_no, fields`` of the catalog CSV files below ``path``, whose columns may differ in order.
+
+    Lines end in a newline; quoted fields may hold some too.  One task reads a
+    file from its first record on, so its rows can be numbered as they come.
+    """
+    columns = [f"c{i}" for i in range(max_columns)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in columns)).option("multiLine", True).option("lineSep", "\n")
+           .option("escape", '"').option("encoding", "UTF-8").option("recursiveFileLookup", True).csv(path))
+    rows = reuse(raw.select(F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("row"),
+                            F.array(*columns).alias("fields")))
+    first = rows.groupBy("path").agg(F.min("row").alias("first"))
+    # Paths are given as in a URL, where only a plus sign stands for itself.
+    name = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return rows.join(first, "path").select(name.alias("file_name"), (F.col("row") - F.col("first") + 1).alias("record_no"), "fields")
+
+
 def delivered_products(records: DataFrame) -> DataFrame:
-    """``file_name, product_id, price, primary_color`` for every product that a catalog delivery lists.
+    """What ``listed_products`` gives for catalog deliveries held as ``file_name, record_no, record`` rows."""
+    return listed_products(records.select("file_name", "record_no", csv_fields(F.col("record")).alias("fields")))
+
 
-    ``records`` has ``file_name, record_no, record``; record 1 is the header, and
-    columns go by its names.  A product listed repeatedly has its smallest price
-    and colour.
+def listed_products(fields: DataFrame) -> DataFrame:
+    """``file_name, product_id, product_name, price, primary_color`` for every product that a catalog delivery lists.
+
+    ``fields`` has ``file_name, record_no, fields``; record 1 is the header, and
+    columns go by its names.  A product listed repeatedly has its smallest name,
+    price and colour.
     """
-    fields = records.select("file_name", "record_no", csv_fields(F.col("record")).alias("fields"))
     headers = fields.where("record_no = 1").groupBy("file_name").agg(F.min("fields").alias("names"))
     value = lambda name: F.coalesce(F.get("fields", F.array_position("names", name).cast("int") - 1), F.lit(""))
     source = {column: name for name, column in CSV_HEADER.items()}
     colour = value(source["primary_color"])
     return (fields.where("record_no > 1").join(headers, "file_name")
-            .select("file_name", value(source["product_id"]).alias("product_id"),
+            .select("file_name", value(source["product_id"]).alias("product_id"), value(source["product_name"]).alias("product_name"),
                     parse_decimal_text(strip_quotes(value(source["price_inr"]))).alias("price"),
                     F.when(colour == "", MISSING_COLOUR).otherwise(colour).alias("primary_color"))
             .where("product_id != ''")
-            .groupBy("file_name", "product_id").agg(F.min("price").alias("price"), F.min("primary_color").alias("primary_color")))
+            .groupBy("file_name", "product_id").agg(*[F.min(c).alias(c) for c in ("product_name", "price", "primary_color")]))
+
+
+def delivery_feed() -> Column:
+    """The feed of a delivery, from its file's name ``FEED/YYYY-MM-DD.csv``."""
+    return F.regexp_extract("file_name", DELIVERY, 1)
+
+
+def delivery_day() -> Column:
+    """The day of a delivery, from its file's name ``FEED/YYYY-MM-DD.csv``."""
+    return F.to_date(F.regexp_extract("file_name", DELIVERY, 2))
 
 
 def catalog_history(records: DataFrame) -> DataFrame:
@@ -92,10 +126,9 @@ def catalog_history(records: DataFrame) -> DataFrame:
 
     Files are named ``catalog/FEED/YYYY-MM-DD.csv``.
     """
-    part = lambda group: F.regexp_extract("file_name", r"([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", group)
     in_feed = Window.partitionBy("feed").orderBy("day")
     deliveries = (records.select("file_name").distinct()
-                  .select("file_name", part(1).alias("feed"), F.to_date(part(2)).alias("day"))
+                  .select("file_name", delivery_feed().alias("feed"), delivery_day().alias("day"))
                   .select("*", F.row_number().over(in_feed).alias("nth"), F.lead("day").over(in_feed).alias("next_day")))
     of_product = Window.partitionBy("feed", "product_id").orderBy("nth")
     values = F.struct("price", "primary_color")

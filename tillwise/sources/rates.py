@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import rate_file_date
 
 
-def read_rate_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_rate_documents(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
     """Read a folder of ``YYYY-MM-DD.json`` documents such as ``{"eur": {"inr": 90.0}}``.
 
     Returns ``(file_name, fetched_at, base, rates)`` like the stored rate table;
-    the date comes from each file's name.
+    the date comes from each file's name.  With ``days``, only the files of these
+    days are opened: Spark checks the names when it lists the folder.
     """
     raw = spark.read.schema("eur map<string,double>").option("multiLine", True).json(path)
+    if days is not None:
+        raw = raw.where(F.col("_metadata.file_name").isin([f"{day:%Y-%m-%d}.json" for day in days]))
     return raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
