@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.operators import analytics, as_known, history, marts, runs
+from tillwise.functions.dates import parse_date_key
+from tillwise.operators import analytics, as_known, history, marts, predictions, runs
 from tillwise.plans.pricing import TRANSACTION_PERIOD
+from tillwise.session import reuse
 from tillwise.sources import catalog
 from tillwise.tables import read_table
 
@@ -106,6 +109,19 @@ def product_daily_units(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.product_daily_units(_fact(spark, base_dir))
 
 
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The units each product will probably sell in the four weeks after the last sale."""
+    daily = analytics.product_daily_units(_fact(spark, base_dir)).withColumn("day", parse_date_key("transaction_date"))
+    return predictions.demand_forecast(daily.where("day IS NOT NULL AND product_id IS NOT NULL"))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten products for each customer that they haven't bought yet, learned from all customers' purchases."""
+    bought = (_fact(spark, base_dir).where("customer_id IS NOT NULL AND product_id IS NOT NULL")
+              .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("times")))
+    return predictions.recommendations(reuse(bought))
+
+
 def load_lag_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per daily run: documents, distinct ids, replays and the largest date lag."""
     return runs.load_lag_by_run(_docs(spark, base_dir))
@@ -150,8 +166,6 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer ids grouped into clusters linked by shared card numbers or e-mails."""
-    from pyspark.sql import functions as F
-
     from tillwise.operators import identity
     from tillwise.session import checkpoint_root
 
