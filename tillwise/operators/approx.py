@@ -14,7 +14,7 @@ def approx_daily_distinct_customers(measures: DataFrame) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per valid day.
 
     Sketches are merged map-side, so a hot day or hot customer costs one sketch
-    per task.  Small counts are exact (the sketch is sparse until it fills).
+    per task.  Small counts are estimates too.
     """
     dated = measures.where(F.col("day").isNotNull())
     return dated.groupBy("day").agg(
