@@ -213,3 +213,18 @@ def test_published_json_lines_keep_text_and_nulls(spark):
     assert '"date":null' in text and '"price":null' in text
     back = sinks.read_current(spark, location, fmt="json", schema=DOCUMENT).collect()
     assert [r.id for r in back] == ["a2"] and back[0].customer.name == "Zoé Côté"
+
+
+def test_documents_of_one_file_stay_spread(spark):
+    """A day's batch may be one file, so its documents must not meet in one task for sharing a file name.  These are made up."""
+    payload = '{"id": "%d", "date": "20240301", "store_id": 1, "items": [{"product_id": "p", "price": 1.5}], "customer": {"id": 7}}'
+    lines = spark.createDataFrame([("day", n, (payload % n).encode()) for n in range(40)], "file_name string, line_no bigint, payload binary")
+    warehouse = loads.Warehouse(new_work_dir(spark, "one-file"))
+    loads.start_warehouse(spark, warehouse, None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        fact = loads.batch_tables(spark, warehouse.staging, lambda table: warehouse.rows(spark, table), lines)["transactions_fact"]
+        assert "hashpartitioning(file_name" not in fact._jdf.queryExecution().executedPlan().toString()
+        assert fact.count() == 40
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import run_date
 from tillwise.operators import history, marts
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.ordering import max_before
 from tillwise.plans import sinks
 from tillwise.plans.commits import BucketedTable, CommitLog
@@ -273,12 +274,13 @@ def batch_tables(spark: SparkSession, staging: str, table: Callable[[str], DataF
 
     start = F.lit(int(table("customers_dim").agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0]))
     done = table("load_marks").where("loaded").select("file_name")
-    loaded = load_into_staging(spark, lines.join(done, "file_name", "left_anti"), staging, reset=True)
+    loaded = load_into_staging(spark, lookup_join(lines, done, "file_name", "left_anti"), staging, reset=True)
     staged = loaded.staging
     id_check = staged.groupBy("file_name", "id").agg(F.count(F.lit(1)).alias("_n"))
-    bad_batches = (id_check.where(F.col("id").isNull() | (F.col("_n") > 1))
-                   .select("file_name").distinct())
-    accepted = staged.join(bad_batches, "file_name", "left_anti")
+    bad_batches = reuse(id_check.where(F.col("id").isNull() | (F.col("_n") > 1))
+                        .select("file_name").distinct())
+    # One file may hold all documents, so rows are never brought together by file.
+    accepted = lookup_join(staged, bad_batches, "file_name", "left_anti")
     tuples = marts.dimension_rows(accepted, carry=["file_name"]).distinct()
 
     # One row for each file; those that were rejected have no documents among the accepted ones.
@@ -436,7 +438,7 @@ def resume_loads(spark: SparkSession, log: LoadLog, lines: DataFrame, stop_befor
         "run_id", "file_name", "started_at", F.lit(None).cast("timestamp").alias("finished_at"),
         F.lit("started").alias("status"), F.lit(None).cast("bigint").alias("rows_loaded")))
 
-    todo = lines.join(runs, "file_name", "left_semi")
+    todo = lookup_join(lines, runs, "file_name", "left_semi")
     name = f"attempt-{started_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     attempt = f"{log.attempts}/{name}"
     parsed_path = f"{log.root}/work/{name}_parsed"
