@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tillwise.operators import documents, marts
+from tillwise.operators import analytics, documents, marts
 from tillwise.schemas import DOCUMENT
 
 LOADED = dt.datetime(2024, 3, 5, 1, 0, 0)
@@ -48,6 +48,19 @@ def test_transactions_fact_worked_batch(spark):
     ]
 
 
+def test_daily_units_count_a_basket_once_without_grouping_by_transaction(spark):
+    # Invented baskets: a product twice, a missing product twice, and one transaction delivered twice.
+    again = [("P1", 1.0), (None, 2.0), ("P1", 1.5), (None, None)]
+    docs = spark.createDataFrame([(i, "20240303", 12004, items, (1, None, None, None, None, None))
+                                  for i, items in (("t-1", again), ("t-1", again), ("t-2", [("P2", None), ("P1", 3.0)]))], DOCUMENT)
+    fact = marts.transactions_fact(docs.withColumn("batch_file", F.lit("b1")).withColumn("loaded_at", F.lit(LOADED)), first_lines=True)
+    daily = analytics.product_daily_units(fact)
+    got = {r.product_id: (r.units, r.transactions, r.revenue) for r in daily.collect()}
+    assert got == {"P1": (3, 2, Decimal("5.50")), None: (2, 1, Decimal("2.00")), "P2": (1, 1, None)}
+    keys = [line for line in daily._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(keys=" in line]
+    assert keys and not any("transaction_id" in line for line in keys)
+
+
 def test_fact_laws_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/purchase_docs.parquet")
     fact = marts.transactions_fact(docs).cache()

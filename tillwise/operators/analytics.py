@@ -176,11 +176,10 @@ def product_pair_counts(distinct_docs: DataFrame, min_baskets: int = PAIR_MIN_BA
 
 
 def product_daily_units(fact: DataFrame) -> DataFrame:
-    per_doc = fact.groupBy("transaction_date", "product_id", "transaction_id").agg(
-        F.count(F.lit(1)).alias("_u"), decimal_sum("item_price").alias("_r"))
-    return per_doc.groupBy("transaction_date", "product_id").agg(
-        F.sum("_u").cast("bigint").alias("units"), F.count(F.lit(1)).alias("transactions"),
-        decimal_sum("_r").alias("revenue"))
+    """Per day and product: units, transactions and revenue, from a fact table that marks first lines."""
+    return fact.groupBy("transaction_date", "product_id").agg(
+        F.count(F.lit(1)).alias("units"), F.count_if("first_line").alias("transactions"),
+        decimal_sum("item_price").alias("revenue"))
 
 
 SCORES = 5  # customers are scored from 1 to this

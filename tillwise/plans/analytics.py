@@ -106,12 +106,12 @@ def sales_report_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_daily_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units, transactions and revenue per product and day."""
-    return analytics.product_daily_units(_fact(spark, base_dir))
+    return analytics.product_daily_units(marts.transactions_fact(_docs(spark, base_dir), first_lines=True))
 
 
 def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """The units each product will probably sell in the four weeks after the last sale."""
-    daily = analytics.product_daily_units(_fact(spark, base_dir)).withColumn("day", parse_date_key("transaction_date"))
+    daily = product_daily_units(spark, base_dir).withColumn("day", parse_date_key("transaction_date"))
     return predictions.demand_forecast(daily.where("day IS NOT NULL AND product_id IS NOT NULL"))
 
 
